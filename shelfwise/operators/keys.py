@@ -13,7 +13,7 @@ bucket.  With unique ids a bucket never holds more than ``BUCKET_WIDTH`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.model import DimensionSpec
@@ -31,7 +31,7 @@ def assign_surrogate_keys(
     rows: DataFrame,
     id_col: str,
     key_col: str,
-    start_after: int,
+    start_after: int | Column,
     version_flag: str | None = None,
     bucket_width: int = BUCKET_WIDTH,
 ) -> DataFrame:
@@ -39,8 +39,11 @@ def assign_surrogate_keys(
 
     Order: rows with a false ``version_flag`` (new members) before true ones
     (new versions), each by ascending ``id_col``.  Ids must be unique among
-    ``rows`` (one new row per id and run).
+    ``rows`` (one new row per id and run).  ``start_after`` may be a number or
+    a scalar column such as ``dim.select(max(key)).scalar()``, which Spark
+    evaluates inside the same job.
     """
+    start = start_after if isinstance(start_after, Column) else F.lit(start_after)
     flag = F.coalesce(F.col(version_flag).cast("int"), F.lit(0)) if version_flag else F.lit(0)
     bucketed = rows.withColumn("_kflag", flag).withColumn(
         "_kbkt", F.floor(F.col(id_col) / F.lit(bucket_width)).cast("long"))
@@ -53,7 +56,7 @@ def assign_surrogate_keys(
     within = Window.partitionBy("_kflag", "_kbkt").orderBy(id_col)
     return (
         bucketed.join(offsets, ["_kflag", "_kbkt"], "inner")
-        .withColumn(key_col, (F.lit(start_after) + F.col("_koff") + F.row_number().over(within)).cast("long"))
+        .withColumn(key_col, (start + F.col("_koff") + F.row_number().over(within)).cast("long"))
         .drop("_kflag", "_kbkt", "_koff")
     )
 

@@ -176,14 +176,16 @@ def duplicate_purchases(purchases: DataFrame) -> DataFrame:
     versions = purchases.groupBy("id", *values).agg(
         F.count(F.lit(1)).alias("_n"), F.min("extracted_at").alias("_first"),
         F.max("extracted_at").alias("_last"))
+    # The first-sent and last-sent rows; ties on time go to the smallest and
+    # the largest row, so the choice never depends on partitioning.
     per_id = versions.groupBy("id").agg(
         F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions"),
         F.min("_first").alias("first_extracted_at"), F.max("_last").alias("last_extracted_at"),
-        F.min_by("quantity", "_first").alias("_q0"), F.max_by("quantity", "_last").alias("_q1"))
+        F.min(F.struct("_first", *values)).alias("_r0"), F.max(F.struct("_last", *values)).alias("_r1"))
     return per_id.filter(F.col("copies") >= 2).select(
         "id", "copies", "versions", "first_extracted_at", "last_extracted_at",
         (F.col("versions") > 1).alias("edited"),
-        (F.col("_q1") - F.col("_q0")).cast("long").alias("quantity_delta"))
+        (F.col("_r1.quantity") - F.col("_r0.quantity")).cast("long").alias("quantity_delta"))
 
 
 def late_purchases(purchases: DataFrame, snapshot_dates=SNAPSHOT_DATES) -> DataFrame:

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -42,7 +43,6 @@ from shelfwise.operators.aggregates import monthly_sales, stamp_aggregate, star_
 from shelfwise.operators.dimensions import HELD, resolve_snapshot, sync_type1, sync_type2
 from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatched_rows
 from shelfwise.operators.hierarchy import rekey_children
-from shelfwise.operators.keys import max_key
 from shelfwise.operators.publish import publish_upsert
 from shelfwise.session import path_exists, state_root, write_text
 from shelfwise.sources.snapshots import (
@@ -50,6 +50,26 @@ from shelfwise.sources.snapshots import (
 )
 
 SOURCE_NAMES = tuple(d.source for d in DIMENSIONS) + ("purchases",)
+
+# Dimension hierarchies, parents first; no table belongs to two chains.
+CHAINS = (
+    (DIMENSIONS_BY_NAME["country"], DIMENSIONS_BY_NAME["region"], DIMENSIONS_BY_NAME["store"]),
+    (DIMENSIONS_BY_NAME["category"], DIMENSIONS_BY_NAME["subcategory"], DIMENSIONS_BY_NAME["product"]),
+    (DIMENSIONS_BY_NAME["customer"],),
+)
+
+
+def in_parallel(*tasks):
+    """Run independent Spark jobs from concurrent driver threads; return their results.
+
+    Each task submits its own jobs, so the scheduler can overlap them on idle
+    executors.  The first failure is raised after all tasks end.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 TABLE_ORDER = tuple(d.name for d in DIMENSIONS) + ("sales",)
 
 REPORT_SCHEMA = ("run_date date, table_name string, inserted bigint, closed bigint, "
@@ -166,24 +186,30 @@ class Warehouse:
 
         prev = self.dimensions(previous)
         new: dict[str, DataFrame] = {}
-        held_parts = []
-        for spec in DIMENSIONS:
-            parent_spec = DIMENSIONS_BY_NAME[spec.parent] if spec.parent else None
-            parent = new[spec.parent] if spec.parent else None
-            resolved = resolve_snapshot(snaps[spec.source], spec, parent, parent_spec)
-            path = self.dim_path(d, spec.name)
-            if not self._complete(path):
-                current = prev[spec.name]
-                if parent is not None:
-                    current = rekey_children(current, spec, parent, parent_spec)
-                start = max_key(prev[spec.name], spec.key)
-                sync = sync_type1 if spec.policy == TYPE1 else sync_type2
-                nxt = sync(current, resolved, spec, as_of, start, parent, parent_spec)
-                nxt.write.mode("overwrite").parquet(path)
-            new[spec.name] = self.dimension(d, spec.name)
-            held_parts.append(resolved.filter(F.col(HELD)).select(
-                F.lit(spec.name).alias("table_name"), F.col(spec.id).alias("id_value"),
-                F.lit("parent").alias("reason")))
+
+        def load_chain(chain) -> list[DataFrame]:
+            held = []
+            for spec in chain:
+                parent_spec = DIMENSIONS_BY_NAME[spec.parent] if spec.parent else None
+                parent = new[spec.parent] if spec.parent else None
+                resolved = resolve_snapshot(snaps[spec.source], spec, parent, parent_spec)
+                path = self.dim_path(d, spec.name)
+                if not self._complete(path):
+                    current = prev[spec.name]
+                    if parent is not None:
+                        current = rekey_children(current, spec, parent, parent_spec)
+                    start = prev[spec.name].select(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
+                    sync = sync_type1 if spec.policy == TYPE1 else sync_type2
+                    nxt = sync(current, resolved, spec, as_of, start, parent, parent_spec)
+                    nxt.write.mode("overwrite").parquet(path)
+                new[spec.name] = self.dimension(d, spec.name)
+                held.append(resolved.filter(F.col(HELD)).select(
+                    F.lit(spec.name).alias("table_name"), F.col(spec.id).alias("id_value"),
+                    F.lit("parent").alias("reason")))
+            return held
+
+        # Hierarchies that share no table are loaded side by side.
+        held_parts = [h for part in in_parallel(*[lambda c=c: load_chain(c) for c in CHAINS]) for h in part]
         if stop_after_dimensions:
             return
 
@@ -193,21 +219,24 @@ class Warehouse:
         staged.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         appended = fact_rows(staged, as_of)
-        appended.withColumn("year", F.year("transaction_time")).withColumn(
-            "month", F.month("transaction_time")).write.mode("append").partitionBy(
-            "year", "month").parquet(self.fact_path)
         held_parts.append(staged.filter(F.col(REASON).isNotNull()).select(
             F.lit("sales").alias("table_name"), F.col("id").alias("id_value"), F.col(REASON).alias("reason")))
         held = held_parts[0]
         for h in held_parts[1:]:
             held = held.unionByName(h)
-        held.write.mode("overwrite").parquet(self.run_path(d, "held"))
+        in_parallel(
+            lambda: appended.withColumn("year", F.year("transaction_time")).withColumn(
+                "month", F.month("transaction_time")).write.mode("append").partitionBy(
+                "year", "month").parquet(self.fact_path),
+            lambda: held.write.mode("overwrite").parquet(self.run_path(d, "held")),
+        )
         held = spark.read.schema(HELD_SCHEMA).parquet(self.run_path(d, "held"))
 
-        self._write_report(d, as_of, new, held)
+        tasks = [lambda: self._write_report(d, as_of, new, held)]
         if publish:
-            self._publish(d, previous, new)
-            self._refresh_aggregate(d, new)
+            tasks += self._publish_tasks(d, previous, new)
+            tasks.append(lambda: self._refresh_aggregate(d, new))
+        in_parallel(*tasks)
         write_text(spark, self.run_path(d, "DONE"), as_of.isoformat())
 
     def _write_report(self, d: dt.date, as_of, new, held) -> None:
@@ -234,20 +263,27 @@ class Warehouse:
             F.coalesce(F.col("held_back"), F.lit(0)).cast("long").alias("held_back"))
         report.coalesce(1).write.mode("overwrite").parquet(self.run_path(d, "report"))
 
-    def _publish(self, d: dt.date, previous, new) -> None:
-        for spec in DIMENSIONS:
-            working = new[spec.name]
-            if previous is None:
-                published = working
-            else:
-                published = publish_upsert(self.target(previous, spec.name), working, spec.key)
-            published.write.mode("overwrite").parquet(self.target_path(d, spec.name))
-        # Sales the target does not hold yet are appended; existing ones stay.
-        target_ids = self.target_fact().select(F.col("sls_id").alias("_t"))
-        add = self.fact(upto=d).join(target_ids, F.col("sls_id") == F.col("_t"), "left_anti")
-        add.withColumn("year", F.year("transaction_time")).withColumn(
-            "month", F.month("transaction_time")).write.mode("append").partitionBy(
-            "year", "month").parquet(self.target_fact_path)
+    def _publish_tasks(self, d: dt.date, previous, new) -> list:
+        """One task per target table: dimensions upserted by key, new sales appended."""
+        def dimension_task(spec):
+            def run():
+                working = new[spec.name]
+                if previous is None:
+                    published = working
+                else:
+                    published = publish_upsert(self.target(previous, spec.name), working, spec.key)
+                published.write.mode("overwrite").parquet(self.target_path(d, spec.name))
+            return run
+
+        def fact_task():
+            # Sales the target does not hold yet are appended; existing ones stay.
+            target_ids = self.target_fact().select(F.col("sls_id").alias("_t"))
+            add = self.fact(upto=d).join(target_ids, F.col("sls_id") == F.col("_t"), "left_anti")
+            add.withColumn("year", F.year("transaction_time")).withColumn(
+                "month", F.month("transaction_time")).write.mode("append").partitionBy(
+                "year", "month").parquet(self.target_fact_path)
+
+        return [dimension_task(spec) for spec in DIMENSIONS] + [fact_task]
 
     def _refresh_aggregate(self, d: dt.date, new) -> None:
         wide = star_join(self.fact(upto=d), new["store"], new["product"], new["subcategory"],

@@ -61,21 +61,18 @@ def extracted_before(purchases: DataFrame, date) -> DataFrame:
 def first_sent(purchases: DataFrame) -> DataFrame:
     """One row per sale id: the earliest-extracted row, with its time and copies.
 
-    Rows sharing the earliest ``extracted_at`` are identical copies, so any of
-    them is the sale's first-sent form.  The aggregation is partial on the map
-    side, so a batch sent twice shrinks before the shuffle on ``id``.
+    Rows sharing the earliest ``extracted_at`` should be identical copies; if
+    they are not, the smallest row (column by column, NULL first) is taken, so
+    the choice never depends on partitioning.  The aggregation is partial on
+    the map side, so a batch sent twice shrinks before the shuffle on ``id``.
     """
     values = [c for c in SALES_SOURCE_COLUMNS if c != "id"]
-    first = F.min_by(F.struct(*values), F.col("extracted_at"))
+    first = F.min(F.struct("extracted_at", *values))
     return (
         purchases.groupBy("id")
-        .agg(
-            first.alias("_first"),
-            F.min("extracted_at").alias("first_extracted_at"),
-            F.count(F.lit(1)).alias("copies"),
-        )
+        .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
         .select("id", *[F.col(f"_first.{c}").alias(c) for c in values],
-                "first_extracted_at", "copies")
+                F.col("_first.extracted_at").alias("first_extracted_at"), "copies")
     )
 
 
