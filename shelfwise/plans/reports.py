@@ -334,3 +334,12 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFr
 def final_sales(purchases: DataFrame, date=LAST_SNAPSHOT) -> DataFrame:
     """Sales as of the last snapshot: one first-sent row per id."""
     return sales_source(purchases, date)
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL (DuckDB dialect) stating what a report returns, from ``sql/<name>.sql``.
+
+    It reads the source tables by their names and is used to test the jobs.
+    """
+    from pathlib import Path
+    return (Path(__file__).resolve().parent / "sql" / f"{name}.sql").read_text()

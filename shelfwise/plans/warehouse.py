@@ -46,7 +46,7 @@ from shelfwise.operators.hierarchy import rekey_children
 from shelfwise.operators.publish import publish_upsert
 from shelfwise.session import path_exists, state_root, write_text
 from shelfwise.sources.snapshots import (
-    as_date, as_timestamp, dimension_snapshot, read_table, sales_source,
+    as_date, as_timestamp, dimension_snapshot, extracted_before, first_sent, read_table, sales_source,
 )
 
 SOURCE_NAMES = tuple(d.source for d in DIMENSIONS) + ("purchases",)
@@ -95,6 +95,16 @@ class Sources:
     def sales(self, date) -> DataFrame:
         return sales_source(self.purchases, date)
 
+    def sales_between(self, after, date) -> DataFrame:
+        """First-sent rows of the sales whose rows were all extracted after the end
+        of ``after`` and by the end of ``date`` (everything by ``date`` if
+        ``after`` is None)."""
+        rows = extracted_before(self.purchases, date)
+        if after is not None:
+            start = as_timestamp(as_date(after) + dt.timedelta(days=1))
+            rows = rows.filter(F.col("extracted_at") >= F.lit(start))
+        return first_sent(rows).drop("copies")
+
 
 class Warehouse:
     """Working, target and aggregate tables of one warehouse, stored under ``root``."""
@@ -181,7 +191,7 @@ class Warehouse:
         d = as_date(run_date)
         as_of = as_timestamp(d)
         snaps = {s.source: sources.dimension(s, d) for s in DIMENSIONS}
-        sales = sources.sales(d)
+        sales = self._candidate_sales(sources, d, previous)
         quality.gate({**snaps, "sales": sales})
 
         prev = self.dimensions(previous)
@@ -214,8 +224,7 @@ class Warehouse:
             return
 
         staged_path = self.run_path(d, "sales_staged")
-        staged = resolve_sales(unmatched_rows(sales, self.fact()), new["store"], new["product"],
-                               new["customer"])
+        staged = resolve_sales(sales, new["store"], new["product"], new["customer"])
         staged.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         appended = fact_rows(staged, as_of)
@@ -239,6 +248,23 @@ class Warehouse:
         in_parallel(*tasks)
         write_text(spark, self.run_path(d, "DONE"), as_of.isoformat())
 
+    def _candidate_sales(self, sources: Sources, d: dt.date, previous) -> DataFrame:
+        """The sales this run tries to load: first-sent rows not yet in the fact.
+
+        Equal to the whole sales source as of ``d`` minus loaded ids, but read
+        incrementally: every id sent by the end of the previous run is either
+        in the fact or was held back by that run, so only rows extracted since
+        then are de-duplicated, and the previous run's held-back sales (kept
+        with their first-sent values) are retried.
+        """
+        fresh = sources.sales_between(previous, d)
+        if previous is not None:
+            retry = self.spark.read.parquet(self.run_path(previous, "sales_staged")) \
+                .filter(F.col(REASON).isNotNull()).select(*fresh.columns)
+            fresh = fresh.join(retry.select(F.col("id").alias("_rid")), F.col("id") == F.col("_rid"),
+                               "left_anti").unionByName(retry)
+        return unmatched_rows(fresh, self.fact())
+
     def _write_report(self, d: dt.date, as_of, new, held) -> None:
         t = load_timestamp(as_of)
         parts = []
