@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.scalars import load_timestamp
 from shelfwise.model import OPEN
@@ -102,3 +103,29 @@ def calendar_day(events: DataFrame, column: str = "transaction_time") -> DataFra
         (y * 10 + _half(F.col("d"))).cast("long").alias("half_year_ky"),
         start.alias("day_start_time"),
         (start + F.expr("interval 1 day") - F.expr("interval 1 microsecond")).alias("day_end_time"))
+
+
+def calendar_schemas() -> dict[str, T.StructType]:
+    """Schemas of the five calendar tables, as the calendar builders return them."""
+    audit = [T.StructField("open_close_cd", T.StringType()),
+             T.StructField("row_insrt_tms", T.TimestampNTZType()),
+             T.StructField("row_updt_tms", T.TimestampNTZType())]
+
+    def longs(*names):
+        return [T.StructField(n, T.LongType()) for n in names]
+
+    def dates(*names):
+        return [T.StructField(n, T.DateType()) for n in names]
+
+    return {
+        "year": T.StructType(longs("id", "year_ky") + dates("year_start_date", "year_end_date") + audit),
+        "half_year": T.StructType(longs("id", "half_year_ky", "year_ky")
+                                  + dates("half_year_start_date", "half_year_end_date") + audit),
+        "quarter": T.StructType(longs("id", "quarter_ky", "year_ky", "half_year_ky")
+                                + dates("quarter_start_date", "quarter_end_date") + audit),
+        "month": T.StructType(longs("id", "month_ky", "quarter_ky", "year_ky", "half_year_ky")
+                              + dates("month_start_date", "month_end_date")),
+        "day": T.StructType(longs("id", "day_ky", "month_ky", "quarter_ky", "year_ky", "half_year_ky")
+                            + [T.StructField("day_start_time", T.TimestampNTZType()),
+                               T.StructField("day_end_time", T.TimestampNTZType())]),
+    }

@@ -242,7 +242,7 @@ def snapshot_changes(snapshots: DataFrame, attributes: list[str], parent: str |
         F.lag("snapshot_date").over(by_id).alias("_last_seen"),
         F.lead("snapshot_date").over(by_id).alias("_next_seen"),
         *[F.lag(c).over(by_id).alias(f"_old_{c}") for c in tracked])
-    seq = seq.join(F.broadcast(steps), "snapshot_date")
+    seq = seq.join(steps, "snapshot_date")
     present = seq.filter(F.col("_prev_date").isNotNull())
     attr_changed = any_differs([(F.col(f"_old_{c}"), F.col(c)) for c in attributes])
     moved = any_differs([(F.col(f"_old_{parent}"), F.col(parent))]) if parent else F.lit(False)

@@ -25,6 +25,7 @@ run lets a replay skip work that is already done.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -328,7 +329,9 @@ class Warehouse:
         return self
 
 
+@functools.lru_cache(maxsize=1)
 def _code_version() -> str:
+    """Identity of this library's code, read once per process."""
     h = hashlib.sha256()
     pkg = Path(__file__).resolve().parent.parent
     for p in sorted(pkg.rglob("*.py")):

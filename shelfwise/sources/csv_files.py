@@ -30,13 +30,18 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# On read, an unquoted empty field (how NULL is written) is parsed as the
+# parser's null marker and a quoted "" as an empty string.  The marker is a
+# control character that never occurs in the data, so '' and NULL stay apart.
+READ_NULL_MARKER = "\u0001"
+
 READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": READ_NULL_MARKER,
     "emptyValue": "",
     "enforceSchema": "false",
     "mode": "FAILFAST",
