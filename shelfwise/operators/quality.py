@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shelfwise.session import empty_frame
 from shelfwise.model import (
     CUSTOMER_TEXT_WIDTH, DESCRIPTION_WIDTH, DIMENSIONS, MONEY_LIMIT, SALES_SOURCE_COLUMNS,
 )
@@ -109,8 +111,9 @@ def check_value_fits(df: DataFrame, table_name: str, limits: Mapping[str, int],
             F.lit(c).alias("column_name"), F.col(id_col).alias("id_value"),
             F.lit(None).cast("int").alias("value_length")))
     if not parts:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, column_name string, id_value bigint, value_length int")
+        return empty_frame(df.sparkSession, T.StructType([
+            T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
+            T.StructField("id_value", T.LongType()), T.StructField("value_length", T.IntegerType())]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -164,12 +167,18 @@ class AuditFailed(RuntimeError):
     """Raised when a snapshot violates a key or a required column."""
 
 
-def gate(sources: Mapping[str, DataFrame]) -> None:
-    """Stop a load when any source breaks a key or leaves a required column NULL."""
+def gate(sources: Mapping[str, DataFrame], tables: Sequence[str] | None = None) -> None:
+    """Stop a load when a source breaks its key or leaves a required column NULL.
+
+    ``tables`` limits the check to some of the sources (all by default).
+    """
+    names = [t for t in SOURCE_TABLES if (tables is None or t in tables) and t in sources]
     blocking = []
-    for t in SOURCE_TABLES:
+    for t in names:
         blocking.append(check_primary_key(sources[t], t).select("table_name"))
     for t, cols in REQUIRED.items():
+        if t not in names:
+            continue
         cond = F.lit(False)
         for c in cols:
             cond = cond | F.col(c).isNull()

@@ -549,3 +549,27 @@ def extract_source_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the eight source tables of the last snapshot as CSV folders."""
     from shelfwise.plans.exports import extract_snapshot, source_tables
     return extract_snapshot(spark, source_tables(spark, base_dir, LAST), new_work_dir(spark, "export"))
+
+
+def monthly_sales_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly sales aggregate right after a first load into an empty warehouse.
+
+    One run: all seven dimensions and the sales fact from the earliest
+    snapshot, then the star join and the monthly sums (years pooled).
+    """
+    wh = Warehouse(spark, new_work_dir(spark, "first-load"))
+    wh.load(_sources(spark, base_dir), FIRST, None, publish=False)
+    return monthly_sales(_wide(wh, FIRST))
+
+
+def fact_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and totals of each year-month partition of the sales fact, and how
+    many of them the last run appended (late sales land in old partitions)."""
+    wh = warehouse_for(spark, base_dir)
+    last = load_timestamp(as_timestamp(LAST))
+    return wh.fact().groupBy(F.year("transaction_time").alias("year"),
+                             F.month("transaction_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("qty").cast("long").alias("total_qty"),
+        F.sum("amt").cast("decimal(30,2)").alias("total_amt"),
+        F.sum("dscnt").cast("decimal(30,2)").alias("total_dscnt"),
+        F.count_if(F.col("row_insrt_tms") == last).alias("loaded_by_last_run"))

@@ -45,7 +45,7 @@ from shelfwise.operators.dimensions import HELD, resolve_snapshot, sync_type1, s
 from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatched_rows
 from shelfwise.operators.hierarchy import rekey_children
 from shelfwise.operators.publish import publish_upsert
-from shelfwise.session import path_exists, state_root, write_text
+from shelfwise.session import empty_frame, path_exists, state_root, write_text
 from shelfwise.sources.snapshots import (
     as_date, as_timestamp, dimension_snapshot, extracted_before, first_sent, read_table, sales_source,
 )
@@ -143,7 +143,7 @@ class Warehouse:
 
     # -- readers ---------------------------------------------------------
     def _empty_dim(self, spec: DimensionSpec) -> DataFrame:
-        return self.spark.createDataFrame([], spec.schema())
+        return empty_frame(self.spark, spec.schema())
 
     def dimension(self, run_date, name: str) -> DataFrame:
         """One dimension as a run left it (empty before the first run)."""
@@ -164,7 +164,7 @@ class Warehouse:
 
     def _fact_at(self, path: str, upto) -> DataFrame:
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], FACT_SCHEMA)
+            return empty_frame(self.spark, FACT_SCHEMA)
         df = self.spark.read.parquet(path).select(*FACT_COLUMNS)
         if upto is not None:
             df = df.filter(F.col("row_insrt_tms") <= load_timestamp(as_timestamp(upto)))
@@ -192,8 +192,8 @@ class Warehouse:
         d = as_date(run_date)
         as_of = as_timestamp(d)
         snaps = {s.source: sources.dimension(s, d) for s in DIMENSIONS}
-        sales = self._candidate_sales(sources, d, previous)
-        quality.gate({**snaps, "sales": sales})
+        # The snapshots are audited before anything of this run is written.
+        quality.gate(snaps)
 
         prev = self.dimensions(previous)
         new: dict[str, DataFrame] = {}
@@ -219,8 +219,17 @@ class Warehouse:
                     F.lit("parent").alias("reason")))
             return held
 
-        # Hierarchies that share no table are loaded side by side.
-        held_parts = [h for part in in_parallel(*[lambda c=c: load_chain(c) for c in CHAINS]) for h in part]
+        def stage_candidates() -> DataFrame:
+            path = self.run_path(d, "sales_candidates")
+            self._candidate_sales(sources, d, previous).write.mode("overwrite").parquet(path)
+            staged = spark.read.parquet(path)
+            quality.gate({"sales": staged})
+            return staged
+
+        # Hierarchies that share no table, and the run's new sales, which need
+        # no dimension, are prepared side by side.
+        *chain_held, sales = in_parallel(*[lambda c=c: load_chain(c) for c in CHAINS], stage_candidates)
+        held_parts = [h for part in chain_held for h in part]
         if stop_after_dimensions:
             return
 

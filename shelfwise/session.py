@@ -1,17 +1,13 @@
-"""Session helpers: where jobs keep durable state, and size-checked broadcasts."""
+"""Session helpers: where jobs keep durable state, and small file-system utilities."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-# Largest number of rows a join side may have to be shipped to every task.
-# A side of (id, key) pairs at this bound is about 64 MB.
-BROADCAST_ROW_LIMIT = 4_000_000
+from pyspark.sql import types as T
 
 
 def state_root(spark: SparkSession) -> str:
@@ -39,15 +35,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{state_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
@@ -66,16 +53,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is within ``limit`` rows.
-
-    Above the bound the frame is returned as it is and the join shuffles both
-    sides; adaptive execution may still pick a broadcast from runtime sizes.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
-def fresh_local_dir(prefix: str) -> str:
-    """A new private folder, for tests and single-machine runs only."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``, planned on the JVM side (no local data)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from shelfwise.model import DIMENSIONS, FACT_SCHEMA
 from shelfwise.operators.calendars import calendar_schemas
 from shelfwise.plans.exports import SOURCE_TABLES, source_schema
-from shelfwise.session import path_exists
+from shelfwise.session import empty_frame, path_exists
 
 AGGREGATE_SCHEMA = T.StructType([
     T.StructField("pdt_ky", T.LongType()), T.StructField("locn_ky", T.LongType()),
@@ -48,6 +48,6 @@ def create_layers(spark: SparkSession, root: str, replace: bool = False) -> dict
             path = f"{root.rstrip('/')}/{layer}/{name}"
             if path_exists(spark, path) and not replace:
                 continue
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+            empty_frame(spark, schema).write.mode("overwrite").parquet(path)
             created[layer].append(name)
     return created

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.scalars import any_differs
 from shelfwise.model import CUSTOMER
-from shelfwise.session import path_exists
+from shelfwise.session import empty_frame, path_exists
 
 ATTRIBUTES = [s for s, _ in CUSTOMER.attributes]
 CUSTOMER_SCHEMA = T.StructType(
@@ -95,7 +95,9 @@ def all_events(spark: SparkSession, out_root: str) -> DataFrame:
     events = f"{out_root}/events"
     dates = _done_dates(spark, events)
     if not dates:
-        return spark.createDataFrame([], "id bigint, snapshot_date date, change_type string")
+        return empty_frame(spark, T.StructType([
+            T.StructField("id", T.LongType()), T.StructField("snapshot_date", T.DateType()),
+            T.StructField("change_type", T.StringType())]))
     paths = [f"{events}/snapshot_date={d}" for d in dates]
     return spark.read.option("basePath", events).parquet(*paths).select(
         "id", F.col("snapshot_date").cast("date"), "change_type")

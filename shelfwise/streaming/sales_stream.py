@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.scalars import year_month_key
 from shelfwise.model import SALES_SOURCE_SCHEMA
-from shelfwise.session import path_exists
+from shelfwise.session import empty_frame, path_exists
 from shelfwise.sources.snapshots import first_sent
 
 PURCHASES_SCHEMA = T.StructType(SALES_SOURCE_SCHEMA.fields + [T.StructField("extracted_at", T.TimestampNTZType())])
@@ -63,7 +63,7 @@ def _batches(spark: SparkSession, root: str) -> list[int]:
 def _read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     ids = [b for b in _batches(spark, root) if before is None or b < before]
     if not ids:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(*[f"{root}/batch_id={b}" for b in ids])
 
 
@@ -96,7 +96,7 @@ def fold_totals(spark: SparkSession, totals_root: str, batch_id: int, delta: Dat
     if prior:
         base = spark.read.schema(schema).parquet(f"{totals_root}/batch_id={prior[-1]}")
     else:
-        base = spark.createDataFrame([], schema)
+        base = empty_frame(spark, schema)
     merged = base.unionByName(delta).groupBy(*keys).agg(
         *[F.sum(m).cast(t).alias(m) for m, t in measures.items()])
     merged.write.mode("overwrite").parquet(f"{totals_root}/batch_id={batch_id}")
