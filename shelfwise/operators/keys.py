@@ -67,10 +67,3 @@ def latest_keys(dim: DataFrame, spec: DimensionSpec, id_alias: str | None = None
     deleted member.  This is what an id resolves to."""
     return dim.groupBy(spec.id).agg(F.max(spec.key).alias(key_alias or spec.key)) \
         .withColumnRenamed(spec.id, id_alias or spec.id)
-
-
-def key_owners(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Every key with the id it belongs to and whether it is that id's highest key."""
-    top = Window.partitionBy(spec.id)
-    return dim.select(spec.key, spec.id).withColumn(
-        "_is_latest", F.col(spec.key) == F.max(spec.key).over(top))

@@ -160,9 +160,6 @@ def audit(sources: Mapping[str, DataFrame]) -> DataFrame:
     return result
 
 
-BLOCKING_CHECKS = ("primary_key", "not_null")
-
-
 class AuditFailed(RuntimeError):
     """Raised when a snapshot violates a key or a required column."""
 

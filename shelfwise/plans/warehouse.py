@@ -40,7 +40,7 @@ from shelfwise.model import (
     DimensionSpec,
 )
 from shelfwise.operators import quality
-from shelfwise.operators.aggregates import monthly_sales, stamp_aggregate, star_join
+from shelfwise.operators.aggregates import monthly_sales, order_by_month, stamp_aggregate, star_join
 from shelfwise.operators.dimensions import HELD, resolve_snapshot, sync_type1, sync_type2
 from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatched_rows
 from shelfwise.operators.hierarchy import rekey_children
@@ -71,7 +71,6 @@ def in_parallel(*tasks):
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
-TABLE_ORDER = tuple(d.name for d in DIMENSIONS) + ("sales",)
 
 REPORT_SCHEMA = ("run_date date, table_name string, inserted bigint, closed bigint, "
                  "overwritten bigint, held_back bigint")
@@ -325,7 +324,7 @@ class Warehouse:
         wide = star_join(self.fact(upto=d), new["store"], new["product"], new["subcategory"],
                          new["category"])
         agg = stamp_aggregate(monthly_sales(wide, "month"), as_timestamp(d))
-        agg.orderBy("month_ky").write.mode("overwrite").parquet(self.aggregate_path(d))
+        order_by_month(agg).write.mode("overwrite").parquet(self.aggregate_path(d))
 
     # -- a sequence of runs ---------------------------------------------
     def replay(self, sources: Sources, run_dates=SNAPSHOT_DATES, publish: bool = True) -> "Warehouse":

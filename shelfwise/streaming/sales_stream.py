@@ -32,7 +32,8 @@ from shelfwise.session import empty_frame, path_exists
 from shelfwise.sources.snapshots import first_sent
 
 PURCHASES_SCHEMA = T.StructType(SALES_SOURCE_SCHEMA.fields + [T.StructField("extracted_at", T.TimestampNTZType())])
-SALES_COLUMNS = [f.name for f in SALES_SOURCE_SCHEMA.fields] + ["first_extracted_at"]
+SALES_SCHEMA = T.StructType(SALES_SOURCE_SCHEMA.fields + [T.StructField("first_extracted_at", T.TimestampNTZType())])
+SALES_COLUMNS = SALES_SCHEMA.names
 ON_TIME_HOURS = 48
 
 
@@ -67,9 +68,6 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType, before:
     return spark.read.schema(schema).parquet(*[f"{root}/batch_id={b}" for b in ids])
 
 
-SALES_SCHEMA = T.StructType(SALES_SOURCE_SCHEMA.fields + [T.StructField("first_extracted_at", T.TimestampNTZType())])
-
-
 def accept_new_sales(spark: SparkSession, batch: DataFrame, batch_id: int, sales_root: str) -> DataFrame:
     """Write the batch's sales whose id no earlier batch accepted; return them.
 
@@ -145,9 +143,6 @@ def monthly_sales_handler(spark: SparkSession, out_root: str) -> Callable[[DataF
     return handle
 
 
-LATE_SCHEMA = SALES_SCHEMA
-
-
 def daily_store_sales_handler(spark: SparkSession, out_root: str,
                               on_time_hours: int = ON_TIME_HOURS) -> Callable[[DataFrame, int], None]:
     """Daily on-time sales per store; later arrivals go to a side table and are only counted."""
