@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
@@ -45,7 +46,7 @@ from shelfwise.operators.dimensions import HELD, resolve_snapshot, sync_type1, s
 from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatched_rows
 from shelfwise.operators.hierarchy import rekey_children
 from shelfwise.operators.publish import publish_upsert
-from shelfwise.session import empty_frame, path_exists, state_root, write_text
+from shelfwise.session import create_text, empty_frame, path_exists, read_text, state_root, write_text
 from shelfwise.sources.snapshots import (
     as_date, as_timestamp, dimension_snapshot, extracted_before, first_sent, read_table, sales_source,
 )
@@ -360,15 +361,38 @@ def _input_fingerprint(spark: SparkSession, base_dir: str) -> str:
     return h.hexdigest()[:20]
 
 
+def warehouse_home(spark: SparkSession, base_dir: str, run_dates=SNAPSHOT_DATES) -> str:
+    """The folder that holds the loads of the extracts in ``base_dir``.
+
+    It is named by the extracts' identity, the run dates and the code
+    version, under the cluster's shared checkpoint folder.
+    """
+    tag = hashlib.sha256(",".join(str(as_date(d)) for d in run_dates).encode()).hexdigest()[:8]
+    return f"{state_root(spark)}/warehouse-{_input_fingerprint(spark, base_dir)}-{tag}"
+
+
+def publish_build(spark: SparkSession, home: str, build_root: str) -> Warehouse:
+    """Make a finished load the one that jobs read; the first finished load wins."""
+    create_text(spark, f"{home}/CURRENT", build_root)
+    return Warehouse(spark, read_text(spark, f"{home}/CURRENT").strip())
+
+
 def warehouse_for(spark: SparkSession, base_dir: str, run_dates=SNAPSHOT_DATES,
                   root: str | None = None) -> Warehouse:
     """The warehouse loaded from the extracts in ``base_dir`` through ``run_dates``.
 
-    State is kept under the cluster's shared checkpoint folder, named by the
-    extracts' identity, so jobs that need the same history share one load and
-    an interrupted replay resumes where it stopped.
+    With ``root`` the runs are loaded (or resumed) there.  Without it, jobs
+    that need the same history share one load: a finished load is found
+    through the ``CURRENT`` pointer of the extracts' home folder; otherwise
+    this call loads into a build folder of its own and publishes it, so
+    concurrent callers never write the same files.
     """
-    if root is None:
-        root = f"{state_root(spark)}/warehouse-{_input_fingerprint(spark, base_dir)}"
-    wh = Warehouse(spark, root)
-    return wh.replay(Sources.read(spark, base_dir), run_dates)
+    sources = Sources.read(spark, base_dir)
+    if root is not None:
+        return Warehouse(spark, root).replay(sources, run_dates)
+    home = warehouse_home(spark, base_dir, run_dates)
+    if path_exists(spark, f"{home}/CURRENT"):
+        return Warehouse(spark, read_text(spark, f"{home}/CURRENT").strip())
+    build = f"{home}/build-{uuid.uuid4().hex[:12]}"
+    Warehouse(spark, build).replay(sources, run_dates)
+    return publish_build(spark, home, build)

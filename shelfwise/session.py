@@ -53,6 +53,42 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file only if it does not exist yet; True if this call created it.
+
+    The file system's create-without-overwrite is atomic, so of several
+    writers racing for the same path exactly one succeeds.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        out = fs.create(hpath, False)
+    except Exception:
+        return False
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file through the Hadoop file system API."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame with ``schema``, planned on the JVM side (no local data)."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
