@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from shelfwise.functions.scalars import load_timestamp
 from shelfwise.model import CUSTOMER, FACT_COLUMNS, OPEN, PRODUCT, STORE
 from shelfwise.operators.keys import latest_keys
+from shelfwise.operators.relational import new_keys_only
 
 REASON = "reason"
 
 
 def unmatched_rows(sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """Source sales whose id the fact table does not hold yet (anti join on id)."""
-    loaded = fact.select(F.col("sls_id").alias("_loaded_id"))
-    return sales.join(loaded, sales["id"] == loaded["_loaded_id"], "left_anti")
+    """Source sales whose id the fact table does not hold yet.
+
+    The candidates of one run are few next to the fact, so the fact's ids
+    are narrowed by a semi join onto them first and never shuffled whole.
+    """
+    return new_keys_only(sales, "id", fact, "sls_id")
 
 
 def resolve_sales(sales: DataFrame, store: DataFrame, product: DataFrame,

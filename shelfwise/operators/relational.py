@@ -57,6 +57,20 @@ def anti_join(df: DataFrame, other: DataFrame, on: str, other_on: str | None = N
     return df.join(right, df[on] == right["_anti_key"], "left_anti")
 
 
+def new_keys_only(df: DataFrame, key: str, existing: DataFrame, existing_key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not among ``existing[existing_key]``.
+
+    For a small ``df`` against a large ``existing`` table: the large side is
+    first narrowed by a semi join onto ``df``'s keys (which the planner can
+    broadcast into the large scan), and ``df`` is then anti-joined with that
+    small result, so the large table is scanned but never shuffled.
+    """
+    keys = df.select(F.col(key).alias("_new_key"))
+    hits = existing.select(F.col(existing_key).alias("_hit_key")).join(
+        keys, F.col("_hit_key") == F.col("_new_key"), "left_semi")
+    return df.join(hits, df[key] == hits["_hit_key"], "left_anti")
+
+
 def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``SELECT DISTINCT`` over the given columns."""
     return df.select(*columns).distinct()

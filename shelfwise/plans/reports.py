@@ -129,17 +129,26 @@ def discount_share_by_category_month(sales: DataFrame, products: DataFrame, subc
     return agg.withColumn("discount_share", share.cast("double"))
 
 
-def top_products_per_store_month(sales: DataFrame, k: int = 3) -> DataFrame:
+def top_products_per_store_month(sales: DataFrame, k: int = 3, splits: int = 32) -> DataFrame:
     """The ``k`` products with the highest amount per store and year-month.
 
-    Amounts are summed per (store, month, product) first, so each ranking
-    window holds one row per product sold, not one per sale; ties go to the
-    smaller product id.
+    Amounts are summed per (store, month, product) first, with partial sums
+    before the shuffle.  Ranking is then done in two exact steps so that a
+    store selling almost every product (the online shop) never puts one whole
+    group into a single window: the products of a group are spread over
+    ``splits`` sub-groups by a hash of the product id, each sub-group keeps its
+    own top ``k``, and the final ranking sees at most ``k * splits`` rows per
+    group.  Ties go to the smaller product id.
     """
     totals = sales.groupBy("store_id", year_month_key("transaction_time").alias("month_ky"),
                            "product_id").agg(_sum_money("amount").alias("total_amt"))
-    w = Window.partitionBy("store_id", "month_ky").orderBy(F.col("total_amt").desc(), F.col("product_id"))
-    return totals.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k) \
+    order = [F.col("total_amt").desc(), F.col("product_id")]
+    part = F.pmod(F.xxhash64("product_id"), F.lit(splits))
+    local = Window.partitionBy("store_id", "month_ky", "_split").orderBy(*order)
+    candidates = totals.withColumn("_split", part).withColumn("_r", F.row_number().over(local)) \
+        .filter(F.col("_r") <= k).drop("_split", "_r")
+    final = Window.partitionBy("store_id", "month_ky").orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final).cast("int")).filter(F.col("rank") <= k) \
         .select("store_id", "month_ky", "rank", "product_id", "total_amt")
 
 

@@ -8,8 +8,10 @@ its date and the sales extracted by the end of that date, and writes:
   parent ids, then a type 1 or type 2 sync);
 * ``fact``: the sales appended by the run, partitioned by year and month of
   the sale;
-* ``runs/<date>/sales_staged`` and ``runs/<date>/held``: the run's resolved
-  new sales and everything it had to hold back;
+* ``runs/<date>/sales_window``, ``sales_candidates``, ``sales_staged`` and
+  ``held``: the sales first sent since the previous run plus its held-back
+  ones, those the fact does not hold yet, the same with keys resolved, and
+  everything the run had to hold back;
 * ``runs/<date>/report``: rows inserted, closed, overwritten and held back
   per table;
 * ``target/<date>/...`` and ``aggregate/<date>``: the published layer and
@@ -220,8 +222,10 @@ class Warehouse:
             return held
 
         def stage_candidates() -> DataFrame:
+            window_path = self.run_path(d, "sales_window")
+            self._window_sales(sources, d, previous).write.mode("overwrite").parquet(window_path)
             path = self.run_path(d, "sales_candidates")
-            self._candidate_sales(sources, d, previous).write.mode("overwrite").parquet(path)
+            unmatched_rows(spark.read.parquet(window_path), self.fact()).write.mode("overwrite").parquet(path)
             staged = spark.read.parquet(path)
             quality.gate({"sales": staged})
             return staged
@@ -258,14 +262,14 @@ class Warehouse:
         in_parallel(*tasks)
         write_text(spark, self.run_path(d, "DONE"), as_of.isoformat())
 
-    def _candidate_sales(self, sources: Sources, d: dt.date, previous) -> DataFrame:
-        """The sales this run tries to load: first-sent rows not yet in the fact.
+    def _window_sales(self, sources: Sources, d: dt.date, previous) -> DataFrame:
+        """The sales this run tries to load, before removing ids the fact holds.
 
-        Equal to the whole sales source as of ``d`` minus loaded ids, but read
-        incrementally: every id sent by the end of the previous run is either
-        in the fact or was held back by that run, so only rows extracted since
-        then are de-duplicated, and the previous run's held-back sales (kept
-        with their first-sent values) are retried.
+        Equal to the whole sales source as of ``d``, but read incrementally:
+        every id sent by the end of the previous run is either in the fact or
+        was held back by that run, so only rows extracted since then are
+        de-duplicated, and the previous run's held-back sales (kept with their
+        first-sent values) are retried.
         """
         fresh = sources.sales_between(previous, d)
         if previous is not None:
@@ -273,7 +277,7 @@ class Warehouse:
                 .filter(F.col(REASON).isNotNull()).select(*fresh.columns)
             fresh = fresh.join(retry.select(F.col("id").alias("_rid")), F.col("id") == F.col("_rid"),
                                "left_anti").unionByName(retry)
-        return unmatched_rows(fresh, self.fact())
+        return fresh
 
     def _write_report(self, d: dt.date, as_of, new, held) -> None:
         t = load_timestamp(as_of)

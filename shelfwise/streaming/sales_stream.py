@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.scalars import year_month_key
 from shelfwise.model import SALES_SOURCE_SCHEMA
+from shelfwise.operators.relational import new_keys_only
 from shelfwise.session import empty_frame, path_exists
 from shelfwise.sources.snapshots import first_sent
 
@@ -75,8 +76,8 @@ def accept_new_sales(spark: SparkSession, batch: DataFrame, batch_id: int, sales
     and edits of ids accepted earlier add nothing.
     """
     candidates = first_sent(batch).drop("copies")
-    earlier = _read_batches(spark, sales_root, SALES_SCHEMA, before=batch_id).select(F.col("id").alias("_seen"))
-    fresh = candidates.join(earlier, candidates["id"] == earlier["_seen"], "left_anti").select(*SALES_COLUMNS)
+    earlier = _read_batches(spark, sales_root, SALES_SCHEMA, before=batch_id)
+    fresh = new_keys_only(candidates, "id", earlier, "id").select(*SALES_COLUMNS)
     path = f"{sales_root}/batch_id={batch_id}"
     fresh.write.mode("overwrite").parquet(path)
     return spark.read.schema(SALES_SCHEMA).parquet(path)
