@@ -152,13 +152,6 @@ FACT_SCHEMA = T.StructType([
     T.StructField("row_updt_tms", T.TimestampNTZType()),
 ])
 
-# Sales references to dimensions, in the order in which a failed one is reported.
-FACT_REFERENCES = (
-    ("store", "store_id", "locn_ky", STORE),
-    ("product", "product_id", "pdt_ky", PRODUCT),
-    ("customer", "customer_id", "customer_ky", CUSTOMER),
-)
-
 # Warehouse widths that are narrower than the source: descriptions hold 50
 # characters, customer names and address 20, money fits DECIMAL(10,2).
 DESCRIPTION_WIDTH = 50

@@ -345,8 +345,8 @@ def final_sales(purchases: DataFrame, date=LAST_SNAPSHOT) -> DataFrame:
     return sales_source(purchases, date)
 
 
-def reference_sql(name: str) -> str:
-    """Reference SQL (DuckDB dialect) stating what a report returns, from ``sql/<name>.sql``.
+def expected_sql(name: str) -> str:
+    """SQL (DuckDB dialect) stating what a report returns, from ``sql/<name>.sql``.
 
     It reads the source tables by their names and is used to test the jobs.
     """
