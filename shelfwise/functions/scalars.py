@@ -6,6 +6,7 @@ code generation.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -75,8 +76,18 @@ def year_month_key(ts) -> Column:
 
 
 def load_timestamp(as_of) -> Column:
-    """The run's load time as a time-zone-free timestamp literal."""
-    return F.lit(as_of).cast("timestamp_ntz")
+    """A time-zone-free timestamp literal (the run's load time, a cut-off, ...).
+
+    It is built from text, so neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    if isinstance(as_of, dt.datetime):
+        text = as_of.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(as_of, dt.date):
+        text = f"{as_of.isoformat()} 00:00:00"
+    else:
+        text = str(as_of)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def equals_ignore_case(column, value: str) -> Column:

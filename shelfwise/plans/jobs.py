@@ -279,7 +279,7 @@ def rekey_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_version_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer's version that was current at a point in time."""
     dim = warehouse_for(spark, base_dir).dimension(LAST, "customer")
-    t = F.lit(AS_OF_POINT).cast("timestamp_ntz")
+    t = load_timestamp(AS_OF_POINT)
     current = (F.col("row_insrt_tms") <= t) & ((F.col("open_close_cd") == "Y") | (F.col("row_updt_tms") > t))
     return dim.filter(current).select(
         "customer_id", "customer_fst_nm", "customer_mid_nm", "customer_lst_nm", "customer_addr", "row_insrt_tms")

@@ -43,7 +43,9 @@ from shelfwise.model import (
     DimensionSpec,
 )
 from shelfwise.operators import quality
-from shelfwise.operators.aggregates import monthly_sales, order_by_month, stamp_aggregate, star_join
+from shelfwise.operators.aggregates import (
+    incremental_monthly_sales, monthly_sales, order_by_month, stamp_aggregate, star_join,
+)
 from shelfwise.operators.dimensions import HELD, resolve_snapshot, sync_type1, sync_type2
 from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatched_rows
 from shelfwise.operators.hierarchy import rekey_children
@@ -78,6 +80,7 @@ def in_parallel(*tasks):
 REPORT_SCHEMA = ("run_date date, table_name string, inserted bigint, closed bigint, "
                  "overwritten bigint, held_back bigint")
 HELD_SCHEMA = "table_name string, id_value bigint, reason string"
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 @dataclass
@@ -105,7 +108,7 @@ class Sources:
         rows = extracted_before(self.purchases, date)
         if after is not None:
             start = as_timestamp(as_date(after) + dt.timedelta(days=1))
-            rows = rows.filter(F.col("extracted_at") >= F.lit(start))
+            rows = rows.filter(F.col("extracted_at") >= load_timestamp(start))
         return first_sent(rows).drop("copies")
 
 
@@ -258,7 +261,7 @@ class Warehouse:
         tasks = [lambda: self._write_report(d, as_of, new, held)]
         if publish:
             tasks += self._publish_tasks(d, previous, new)
-            tasks.append(lambda: self._refresh_aggregate(d, new))
+            tasks.append(lambda: self._refresh_aggregate(d, previous, new))
         in_parallel(*tasks)
         write_text(spark, self.run_path(d, "DONE"), as_of.isoformat())
 
@@ -316,19 +319,35 @@ class Warehouse:
             return run
 
         def fact_task():
-            # Sales the target does not hold yet are appended; existing ones stay.
-            target_ids = self.target_fact().select(F.col("sls_id").alias("_t"))
-            add = self.fact(upto=d).join(target_ids, F.col("sls_id") == F.col("_t"), "left_anti")
+            # Sales appended by runs the target has not seen yet: newer than
+            # its latest insert time, a filter that prunes old fact files.
+            target = self.target_fact()
+            seen = target.select(F.coalesce(F.max("row_insrt_tms"), load_timestamp(EPOCH))).scalar()
+            add = self.fact(upto=d).filter(F.col("row_insrt_tms") > seen)
             add.withColumn("year", F.year("transaction_time")).withColumn(
                 "month", F.month("transaction_time")).write.mode("append").partitionBy(
                 "year", "month").parquet(self.target_fact_path)
 
         return [dimension_task(spec) for spec in DIMENSIONS] + [fact_task]
 
-    def _refresh_aggregate(self, d: dt.date, new) -> None:
-        wide = star_join(self.fact(upto=d), new["store"], new["product"], new["subcategory"],
-                         new["category"])
-        agg = stamp_aggregate(monthly_sales(wide, "month"), as_timestamp(d))
+    def _refresh_aggregate(self, d: dt.date, previous, new) -> None:
+        """Replace the monthly aggregate whole, stamped with the run's time.
+
+        The first run sums the star join of the fact.  Later runs fold the
+        run's new sales, and the regrouping of products whose category key
+        changed, into the previous run's aggregate; the result equals a full
+        rebuild, without re-reading every sale each night.
+        """
+        if previous is None or not self._complete(self.aggregate_path(previous)):
+            wide = star_join(self.fact(upto=d), new["store"], new["product"], new["subcategory"],
+                             new["category"])
+            totals = monthly_sales(wide, "month")
+        else:
+            t = load_timestamp(as_timestamp(d))
+            totals = incremental_monthly_sales(
+                self.aggregate(previous), self.fact(upto=previous),
+                self.fact().filter(F.col("row_insrt_tms") == t), self.dimensions(previous), new)
+        agg = stamp_aggregate(totals, as_timestamp(d))
         order_by_month(agg).write.mode("overwrite").parquet(self.aggregate_path(d))
 
     # -- a sequence of runs ---------------------------------------------

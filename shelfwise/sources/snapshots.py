@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.scalars import load_timestamp
 from shelfwise.model import SALES_SOURCE_COLUMNS, DimensionSpec
 
 
@@ -55,7 +56,7 @@ def dimension_snapshot(snapshots: DataFrame, spec: DimensionSpec, date) -> DataF
 def extracted_before(purchases: DataFrame, date) -> DataFrame:
     """All extract rows that had arrived by the end of ``date`` (repeats kept)."""
     limit = as_timestamp(as_date(date) + dt.timedelta(days=1))
-    return purchases.filter(F.col("extracted_at") < F.lit(limit))
+    return purchases.filter(F.col("extracted_at") < load_timestamp(limit))
 
 
 def first_sent(purchases: DataFrame) -> DataFrame:

@@ -113,3 +113,16 @@ def test_money_survives_csv(spark, scratch):
     csv_export(df, path)
     assert [tuple(r) for r in csv_ingest(spark, path, df.schema).collect()] == [(1, Decimal("123456789.05"),
                                                                                  Decimal("-0.50"))]
+
+
+def test_cutoffs_do_not_depend_on_the_session_time_zone(spark):
+    from shelfwise.sources.snapshots import extracted_before
+    rows = [(1, dt.datetime(2023, 10, 1, 23, 59, 59)), (2, dt.datetime(2023, 10, 2, 0, 0, 0))]
+    df = spark.createDataFrame(rows, "id bigint, extracted_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r["id"] for r in extracted_before(df, "2023-10-01").collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

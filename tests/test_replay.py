@@ -92,3 +92,26 @@ def test_rerun_changes_nothing(spark, replayed, tmp_path):
              for spec in DIMENSIONS}
     assert after == before
     assert rerun.fact().count() == facts
+
+
+def test_aggregate_of_every_run_equals_a_full_rebuild(replayed):
+    from shelfwise.operators.aggregates import monthly_sales, star_join
+    wh, _ = replayed
+    cols = ["pdt_ky", "locn_ky", "ctgry_ky", "month_ky", "total_qty", "total_amt", "total_dscnt"]
+    for d in SNAPSHOT_DATES:
+        dims = wh.dimensions(d)
+        full = monthly_sales(star_join(wh.fact(upto=d), dims["store"], dims["product"], dims["subcategory"],
+                                       dims["category"]))
+        got = sorted(tuple(r[c] for c in cols) for r in wh.aggregate(d).collect())
+        want = sorted(tuple(r[c] for c in cols) for r in full.collect())
+        assert got == want
+        assert {r["row_insrt_tms"] for r in wh.aggregate(d).collect()} <= {dt.datetime.fromisoformat(d)}
+
+
+def test_target_layer_matches_working_tables(replayed):
+    wh, _ = replayed
+    last = SNAPSHOT_DATES[-1]
+    for spec in DIMENSIONS:
+        got = sorted(map(tuple, wh.target(last, spec.name).select(*spec.columns).collect()))
+        assert got == sorted(map(tuple, wh.dimension(last, spec.name).select(*spec.columns).collect()))
+    assert sorted(map(tuple, wh.target_fact().collect())) == sorted(map(tuple, wh.fact().collect()))
