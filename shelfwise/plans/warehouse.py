@@ -197,9 +197,6 @@ class Warehouse:
         d = as_date(run_date)
         as_of = as_timestamp(d)
         snaps = {s.source: sources.dimension(s, d) for s in DIMENSIONS}
-        # The snapshots are audited before anything of this run is written.
-        quality.gate(snaps)
-
         prev = self.dimensions(previous)
         new: dict[str, DataFrame] = {}
 
@@ -233,10 +230,15 @@ class Warehouse:
             quality.gate({"sales": staged})
             return staged
 
-        # Hierarchies that share no table, and the run's new sales, which need
-        # no dimension, are prepared side by side.
-        *chain_held, sales = in_parallel(*[lambda c=c: load_chain(c) for c in CHAINS], stage_candidates)
-        held_parts = [h for part in chain_held for h in part]
+        # The run's new sales need no dimension and are staged from the start.
+        # The snapshots are audited before any dimension of this run is
+        # written; then the hierarchies, which share no table, load side by side.
+        with ThreadPoolExecutor(max_workers=len(CHAINS) + 1) as pool:
+            staging = pool.submit(stage_candidates)
+            quality.gate(snaps)
+            chains = [pool.submit(load_chain, c) for c in CHAINS]
+            held_parts = [h for f in chains for h in f.result()]
+            sales = staging.result()
         if stop_after_dimensions:
             return
 
