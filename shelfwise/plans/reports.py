@@ -309,10 +309,18 @@ def row_fingerprint_changes(customers: DataFrame, spec: DimensionSpec, old_date,
     return j.select("id", changed.alias("changed"))
 
 
-def approx_distinct_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct named customers per store and year-month (HyperLogLog++)."""
+def approx_distinct_customers(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct named customers per store and year-month.
+
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``), built partially on
+    the map side, so a hot store never ships its customer ids through one task.
+    Small groups stay in the sketch's exact list mode, so a store-month with a
+    handful of customers is counted exactly; large ones carry a relative
+    standard error of about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8 % by default).
+    """
+    sketch = F.hll_sketch_agg("customer_id", lg_config_k)
     return sales.groupBy("store_id", year_month_key("transaction_time").alias("month_ky")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("customers_est"))
+        F.hll_sketch_estimate(sketch).cast("long").alias("customers_est"))
 
 
 def approx_amount_quantiles(sales: DataFrame, products: DataFrame, subcategories: DataFrame,
