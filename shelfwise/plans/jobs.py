@@ -573,3 +573,15 @@ def fact_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("amt").cast("decimal(30,2)").alias("total_amt"),
         F.sum("dscnt").cast("decimal(30,2)").alias("total_dscnt"),
         F.count_if(F.col("row_insrt_tms") == last).alias("loaded_by_last_run"))
+
+
+def customer_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer version with the interval it was current: valid_from is its
+    insert time and valid_to its close time (NULL while open), for point-in-time
+    joins of sales to the version in effect."""
+    dim = warehouse_for(spark, base_dir).dimension(LAST, "customer")
+    return dim.select(
+        "customer_ky", "customer_id", *CUSTOMER.attribute_columns,
+        F.col("row_insrt_tms").alias("valid_from"),
+        F.when(F.col("open_close_cd") == "N", F.col("row_updt_tms")).alias("valid_to"),
+        (F.col("open_close_cd") == "Y").alias("is_current"))

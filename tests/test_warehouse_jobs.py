@@ -110,3 +110,15 @@ def test_unmatched_rows_are_new_first_sent_sales(spark, wh):
     want = set(rows["id"]) - loaded
     got = [r["id"] for r in jobs.unmatched_rows(spark, data_dir(BASE)).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_customer_intervals_do_not_overlap(spark, wh):
+    rows = jobs.customer_history_intervals(spark, data_dir(BASE)).collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r["customer_id"], []).append(r)
+    for versions in by_id.values():
+        versions.sort(key=lambda r: r["valid_from"])
+        assert sum(r["is_current"] for r in versions) <= 1
+        for a, b in zip(versions, versions[1:]):
+            assert a["valid_to"] is not None and a["valid_to"] <= b["valid_from"]
