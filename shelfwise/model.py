@@ -152,6 +152,19 @@ FACT_SCHEMA = T.StructType([
     T.StructField("row_updt_tms", T.TimestampNTZType()),
 ])
 
+# The fact as stored: partitioned by year and month of the sale.
+STORED_FACT_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+
+# The monthly sales aggregate table.
+AGGREGATE_SCHEMA = T.StructType([
+    T.StructField("pdt_ky", T.LongType()), T.StructField("locn_ky", T.LongType()),
+    T.StructField("ctgry_ky", T.LongType()), T.StructField("month_ky", T.IntegerType()),
+    T.StructField("total_qty", T.LongType()), T.StructField("total_amt", T.DecimalType(30, 2)),
+    T.StructField("total_dscnt", T.DecimalType(30, 2)),
+    T.StructField("row_insrt_tms", T.TimestampNTZType()), T.StructField("row_updt_tms", T.TimestampNTZType()),
+])
+
 # Warehouse widths that are narrower than the source: descriptions hold 50
 # characters, customer names and address 20, money fits DECIMAL(10,2).
 DESCRIPTION_WIDTH = 50

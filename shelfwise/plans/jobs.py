@@ -32,7 +32,7 @@ from shelfwise.operators.publish import publish_upsert as publish_merge
 from shelfwise.functions.scalars import any_differs, changed_columns, equals_ignore_case, load_timestamp
 from shelfwise.plans import reports
 from shelfwise.plans.warehouse import Sources, Warehouse, warehouse_for
-from shelfwise.session import new_work_dir
+from shelfwise.session import new_work_dir, write_and_read
 from shelfwise.sources.snapshots import (
     as_date, as_timestamp, dimension_snapshot, extracted_before, read_table, sales_source, snapshot_rows,
 )
@@ -212,9 +212,7 @@ def incremental_monthly_sales_refresh(spark: SparkSession, base_dir: str) -> Dat
         wh.aggregate(THIRD), wh.fact(upto=THIRD), wh.fact().filter(
             F.col("row_insrt_tms") == load_timestamp(as_timestamp(LAST))),
         before, after)
-    path = new_work_dir(spark, "monthly-sales")
-    out.orderBy("month_ky").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(out.orderBy("month_ky"), new_work_dir(spark, "monthly-sales"))
 
 
 def publish_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,11 +36,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.scalars import load_timestamp
 from shelfwise.model import (
-    DIMENSIONS, DIMENSIONS_BY_NAME, FACT_COLUMNS, FACT_SCHEMA, SNAPSHOT_DATES, TYPE1,
-    DimensionSpec,
+    AGGREGATE_SCHEMA, DIMENSIONS, DIMENSIONS_BY_NAME, FACT_COLUMNS, FACT_SCHEMA, SALES_SOURCE_SCHEMA,
+    SNAPSHOT_DATES, STORED_FACT_SCHEMA, TYPE1, DimensionSpec,
 )
 from shelfwise.operators import quality
 from shelfwise.operators.aggregates import (
@@ -50,7 +51,9 @@ from shelfwise.operators.dimensions import HELD, resolve_snapshot, sync_type1, s
 from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatched_rows
 from shelfwise.operators.hierarchy import rekey_children
 from shelfwise.operators.publish import publish_upsert
-from shelfwise.session import create_text, empty_frame, path_exists, read_text, state_root, write_text
+from shelfwise.session import (
+    create_text, empty_frame, path_exists, read_text, state_root, write_and_read, write_text,
+)
 from shelfwise.sources.snapshots import (
     as_date, as_timestamp, dimension_snapshot, extracted_before, first_sent, read_table, sales_source,
 )
@@ -81,6 +84,12 @@ REPORT_SCHEMA = ("run_date date, table_name string, inserted bigint, closed bigi
                  "overwritten bigint, held_back bigint")
 HELD_SCHEMA = "table_name string, id_value bigint, reason string"
 EPOCH = dt.datetime(1970, 1, 1)
+# Staged sales: the source columns, first extract time, resolved keys and the
+# reason a sale was held back (NULL when it loads).
+STAGED_SCHEMA = T.StructType(SALES_SOURCE_SCHEMA.fields + [
+    T.StructField("first_extracted_at", T.TimestampNTZType()), T.StructField("locn_ky", T.LongType()),
+    T.StructField("pdt_ky", T.LongType()), T.StructField("customer_ky", T.LongType()),
+    T.StructField(REASON, T.StringType())])
 
 
 @dataclass
@@ -170,7 +179,7 @@ class Warehouse:
     def _fact_at(self, path: str, upto) -> DataFrame:
         if not path_exists(self.spark, path):
             return empty_frame(self.spark, FACT_SCHEMA)
-        df = self.spark.read.parquet(path).select(*FACT_COLUMNS)
+        df = self.spark.read.schema(STORED_FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
         if upto is not None:
             df = df.filter(F.col("row_insrt_tms") <= load_timestamp(as_timestamp(upto)))
         return df
@@ -180,7 +189,7 @@ class Warehouse:
         return self.spark.read.schema(spec.schema()).parquet(self.target_path(run_date, name))
 
     def aggregate(self, run_date) -> DataFrame:
-        return self.spark.read.parquet(self.aggregate_path(run_date))
+        return self.spark.read.schema(AGGREGATE_SCHEMA).parquet(self.aggregate_path(run_date))
 
     def report(self, run_dates) -> DataFrame:
         paths = [self.run_path(d, "report") for d in run_dates]
@@ -222,11 +231,8 @@ class Warehouse:
             return held
 
         def stage_candidates() -> DataFrame:
-            window_path = self.run_path(d, "sales_window")
-            self._window_sales(sources, d, previous).write.mode("overwrite").parquet(window_path)
-            path = self.run_path(d, "sales_candidates")
-            unmatched_rows(spark.read.parquet(window_path), self.fact()).write.mode("overwrite").parquet(path)
-            staged = spark.read.parquet(path)
+            window = write_and_read(self._window_sales(sources, d, previous), self.run_path(d, "sales_window"))
+            staged = write_and_read(unmatched_rows(window, self.fact()), self.run_path(d, "sales_candidates"))
             quality.gate({"sales": staged})
             return staged
 
@@ -243,9 +249,8 @@ class Warehouse:
             return
 
         staged_path = self.run_path(d, "sales_staged")
-        staged = resolve_sales(sales, new["store"], new["product"], new["customer"])
-        staged.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
+        staged = write_and_read(resolve_sales(sales, new["store"], new["product"], new["customer"]),
+                                staged_path)
         appended = fact_rows(staged, as_of)
         held_parts.append(staged.filter(F.col(REASON).isNotNull()).select(
             F.lit("sales").alias("table_name"), F.col("id").alias("id_value"), F.col(REASON).alias("reason")))
@@ -278,7 +283,7 @@ class Warehouse:
         """
         fresh = sources.sales_between(previous, d)
         if previous is not None:
-            retry = self.spark.read.parquet(self.run_path(previous, "sales_staged")) \
+            retry = self.spark.read.schema(STAGED_SCHEMA).parquet(self.run_path(previous, "sales_staged")) \
                 .filter(F.col(REASON).isNotNull()).select(*fresh.columns)
             fresh = fresh.join(retry.select(F.col("id").alias("_rid")), F.col("id") == F.col("_rid"),
                                "left_anti").unionByName(retry)

@@ -89,6 +89,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with ``df`` and return it read back with the same schema.
+
+    Reading with the schema of the frame just written keeps an empty result
+    readable and cuts the lineage at the written table.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame with ``schema``, planned on the JVM side (no local data)."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -10,20 +10,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from shelfwise.model import DIMENSIONS, FACT_SCHEMA
+from shelfwise.model import AGGREGATE_SCHEMA, DIMENSIONS, FACT_SCHEMA
 from shelfwise.operators.calendars import calendar_schemas
 from shelfwise.plans.exports import SOURCE_TABLES, source_schema
 from shelfwise.session import empty_frame, path_exists
 
-AGGREGATE_SCHEMA = T.StructType([
-    T.StructField("pdt_ky", T.LongType()), T.StructField("locn_ky", T.LongType()),
-    T.StructField("ctgry_ky", T.LongType()), T.StructField("month_ky", T.IntegerType()),
-    T.StructField("total_qty", T.LongType()), T.StructField("total_amt", T.DecimalType(30, 2)),
-    T.StructField("total_dscnt", T.DecimalType(30, 2)),
-    T.StructField("row_insrt_tms", T.TimestampNTZType()), T.StructField("row_updt_tms", T.TimestampNTZType()),
-])
-
-
 def layer_tables() -> dict[str, dict[str, T.StructType]]:
     """Every table of every layer with its schema."""
     staging = {t: source_schema(t) for t in SOURCE_TABLES}

@@ -25,6 +25,8 @@ CUSTOMER_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType())]
     + [T.StructField(a, T.StringType()) for a in ATTRIBUTES]
     + [T.StructField("snapshot_date", T.DateType())])
+STATE_SCHEMA = T.StructType([f for f in CUSTOMER_SCHEMA.fields if f.name != "snapshot_date"])
+SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 EVENT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("change_type", T.StringType())])
 
@@ -79,8 +81,8 @@ def customer_changes_handler(spark: SparkSession, out_root: str) -> Callable[[Da
             done = [x for x in _done_dates(spark, state) if x < d]
             prev = seen = None
             if done:
-                prev = spark.read.parquet(f"{state}/snapshot_date={done[-1]}")
-                seen = spark.read.parquet(f"{seen_root}/snapshot_date={done[-1]}")
+                prev = spark.read.schema(STATE_SCHEMA).parquet(f"{state}/snapshot_date={done[-1]}")
+                seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_root}/snapshot_date={done[-1]}")
             current = batch.filter(F.col("snapshot_date") == F.lit(d).cast("date")).drop("snapshot_date")
             snapshot_events(prev, seen, current).write.mode("overwrite").parquet(f"{events}/snapshot_date={d}")
             ids = current.select("id")

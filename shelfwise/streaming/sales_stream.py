@@ -101,12 +101,22 @@ def fold_totals(spark: SparkSession, totals_root: str, batch_id: int, delta: Dat
     merged.write.mode("overwrite").parquet(f"{totals_root}/batch_id={batch_id}")
 
 
-def latest_totals(spark: SparkSession, totals_root: str) -> DataFrame:
-    """The newest finished version of a totals table."""
+MONTHLY_SCHEMA = T.StructType([
+    T.StructField("store_id", T.LongType()), T.StructField("month_ky", T.IntegerType()),
+    T.StructField("sales", T.LongType()), T.StructField("total_qty", T.LongType()),
+    T.StructField("total_amt", T.DecimalType(30, 2)), T.StructField("total_dscnt", T.DecimalType(30, 2))])
+DAILY_SCHEMA = T.StructType([
+    T.StructField("store_id", T.LongType()), T.StructField("sale_date", T.DateType()),
+    T.StructField("on_time_sales", T.LongType()), T.StructField("on_time_amt", T.DecimalType(30, 2)),
+    T.StructField("late_sales", T.LongType())])
+
+
+def latest_totals(spark: SparkSession, totals_root: str, schema: T.StructType) -> DataFrame:
+    """The newest finished version of a totals table (empty before the first batch)."""
     ids = _batches(spark, totals_root)
     if not ids:
-        raise FileNotFoundError(f"no finished totals under {totals_root}")
-    return spark.read.parquet(f"{totals_root}/batch_id={ids[-1]}")
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(f"{totals_root}/batch_id={ids[-1]}")
 
 
 def all_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
