@@ -8,10 +8,10 @@ its date and the sales extracted by the end of that date, and writes:
   parent ids, then a type 1 or type 2 sync);
 * ``fact``: the sales appended by the run, partitioned by year and month of
   the sale;
-* ``runs/<date>/sales_window``, ``sales_candidates``, ``sales_staged`` and
-  ``held``: the sales first sent since the previous run plus its held-back
-  ones, those the fact does not hold yet, the same with keys resolved, and
-  everything the run had to hold back;
+* ``runs/<date>/sales_window``, ``sales_staged`` and ``held``: the sales
+  first sent since the previous run plus its held-back ones, those the fact
+  does not hold yet with keys resolved, and everything the run had to hold
+  back;
 * ``runs/<date>/report``: rows inserted, closed, overwritten and held back
   per table;
 * ``target/<date>/...`` and ``aggregate/<date>``: the published layer and
@@ -230,27 +230,27 @@ class Warehouse:
                     F.lit("parent").alias("reason")))
             return held
 
-        def stage_candidates() -> DataFrame:
-            window = write_and_read(self._window_sales(sources, d, previous), self.run_path(d, "sales_window"))
-            staged = write_and_read(unmatched_rows(window, self.fact()), self.run_path(d, "sales_candidates"))
-            quality.gate({"sales": staged})
-            return staged
+        def stage_window() -> DataFrame:
+            return write_and_read(self._window_sales(sources, d, previous), self.run_path(d, "sales_window"))
 
         # The run's new sales need no dimension and are staged from the start.
         # The snapshots are audited before any dimension of this run is
         # written; then the hierarchies, which share no table, load side by side.
         with ThreadPoolExecutor(max_workers=len(CHAINS) + 1) as pool:
-            staging = pool.submit(stage_candidates)
+            staging = pool.submit(stage_window)
             quality.gate(snaps)
             chains = [pool.submit(load_chain, c) for c in CHAINS]
             held_parts = [h for f in chains for h in f.result()]
-            sales = staging.result()
+            window = staging.result()
         if stop_after_dimensions:
             return
 
         staged_path = self.run_path(d, "sales_staged")
+        sales = unmatched_rows(window, self.fact())
         staged = write_and_read(resolve_sales(sales, new["store"], new["product"], new["customer"]),
                                 staged_path)
+        # The sales are audited before anything is appended to the fact.
+        quality.gate({"sales": staged})
         appended = fact_rows(staged, as_of)
         held_parts.append(staged.filter(F.col(REASON).isNotNull()).select(
             F.lit("sales").alias("table_name"), F.col("id").alias("id_value"), F.col(REASON).alias("reason")))
