@@ -252,3 +252,36 @@ def test_value_fits_reports_long_text_and_large_money(spark):
 def test_every_dimension_spec_has_unique_columns():
     for spec in DIMENSIONS:
         assert len(spec.columns) == len(set(spec.columns))
+
+
+def test_held_back_rows_report_reason_and_first_held_run(spark, scratch):
+    from shelfwise.plans import jobs
+    dates = [_day(d) for d in ("2023-10-01", "2023-11-01", "2023-12-01", "2024-01-01")]
+    every = lambda *row: [row + (d,) for d in dates]
+    snaps = {
+        "countries": every(1, "Land"),
+        "regions": every(10, 1, "North") + every(11, 9, "Nowhere"),
+        "stores": every(100, 10, "Shop") + every(101, 11, "Lost shop"),
+        "categories": every(1, "Food"),
+        "subcategories": every(20, 1, "Fruit"),
+        "products": every(200, 20, "Apple"),
+        "customers": every(5, "Ann", None, "Lee", "Town"),
+    }
+    ts = dt.datetime
+    purchases = [
+        (1, 100, 200, 5, ts(2023, 9, 29, 10), 1, Decimal("1.00"), None, ts(2023, 9, 30, 2)),
+        (2, 101, 200, 5, ts(2023, 9, 29, 11), 1, Decimal("1.00"), None, ts(2023, 9, 30, 2)),
+        (3, 100, 999, None, ts(2023, 11, 14, 9), 1, Decimal("1.00"), None, ts(2023, 11, 15, 2)),
+    ]
+    src = _sources(spark, snaps, purchases)
+    for name, df in src.snapshots.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    src.purchases.write.parquet(f"{scratch}/purchases.parquet")
+    got = {(r["table_name"], r["id_value"]): (r["reason"], r["first_held"])
+           for r in jobs.held_back_rows(spark, scratch).collect()}
+    assert got == {
+        ("region", 11): ("parent", dates[0]),
+        ("store", 101): ("parent", dates[0]),
+        ("sales", 2): ("store", dates[0]),
+        ("sales", 3): ("product", dates[2]),
+    }
