@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, sharding
+from shelfwise.llm import byte_pairs, near_duplicates, sharding
 from shelfwise.llm.common import read
 
 
@@ -25,3 +25,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_pairs.token_digests(read(spark, folder, "documents"), ranks)
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked where their sets of three-word shingles share 85 % of their union."""
+    return near_duplicates.similar_documents(read(spark, folder, "documents"), width=3, percent=85)
