@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, near_duplicates, sharding
+from shelfwise.llm import byte_pairs, conversations, near_duplicates, quality, repeated_lines, sharding
 from shelfwise.llm.common import read
 
 
@@ -30,3 +30,21 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked where their sets of three-word shingles share 85 % of their union."""
     return near_duplicates.similar_documents(read(spark, folder, "documents"), width=3, percent=85)
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts of every document and a digest of the text that is left without repeated lines."""
+    left = repeated_lines.drop_repeated_lines(read(spark, folder, "documents"), min_chars=40, min_docs=5)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest logs of all conversations, rendered as chat text."""
+    return conversations.format_conversations(read(spark, folder, "conversations"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    judged = quality.judge_counts(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept")

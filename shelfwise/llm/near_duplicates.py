@@ -103,11 +103,8 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), work, schema)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of documents whose full shingle sets share ``percent`` of their union."""
-    texts = docs.select("doc_id", "text")
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = saved(texts.join(named, "doc_id", "left_semi"), "candidates")
     both = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -125,6 +122,39 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return map_batches(both, work, both.select("a", "b").schema)
 
 
+def rare_shingle_pairs(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of documents of different components that may still be similar.
+
+    ``placed`` has ``doc``, its component ``own`` and whether it stands ``apart``
+    from its group; one of a pair does.  If the shingles of all documents are put
+    in one order, rare ones first, then the first shingle that two similar
+    documents share stands near the start of both: before it come only shingles
+    that the other lacks, and those are few.  So only the starts are joined, and
+    documents that differ from all others in many places meet none.
+    """
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(batch.column("text"), width)
+        rows = pa.array(np.repeat(np.arange(len(sets)), [len(own) for own in sets]))
+        shingles = pa.array(np.concatenate(sets).astype(np.int64))
+        return pa.RecordBatch.from_arrays([*(batch.column(name).take(rows) for name in ("doc", "own", "apart")), shingles], names=["doc", "own", "apart", "shingle"])
+
+    named = placed.join(texts.withColumnRenamed("doc_id", "doc"), "doc").select("doc", "own", "apart", "text")
+    schema = T.StructType([*named.schema.fields[:3], T.StructField("shingle", T.LongType())])
+    rows = saved(map_batches(named, work, schema), "shingles")
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("docs"))
+    ordered = (
+        rows.join(counts, "shingle").groupBy("doc", "own", "apart")
+        .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("all")).withColumn("n", F.size("all"))
+    )
+    start = F.slice("all", 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)["shingle"]
+    starts = saved(ordered.select("doc", "own", "apart", "n", F.posexplode(start).alias("place", "shingle")), "rare-shingles")
+    other = starts.where("apart").select("shingle", *[F.col(name).alias(f"{name}_b") for name in ("doc", "own", "n", "place")])
+    shared = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent))  # at least, by similar documents
+    near = (F.col("own") != F.col("own_b")) & (F.col("place") <= F.col("n") - shared) & (F.col("place_b") <= F.col("n_b") - shared)
+    return starts.join(other, "shingle").where(near).select(F.least("doc", "doc_b").alias("a"), F.greatest("doc", "doc_b").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -135,40 +165,40 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     one document; a NULL ``doc_id`` is linked with nothing and kept.
 
     Copies of one set are linked through their smallest id, and only that one
-    goes on.  In every band's group, each member is first compared with the
-    group's smallest member.  What is then still apart is compared with the
-    members of other components.  So a large group of near copies costs about
-    one comparison a member, and no candidate pair is left out.
+    goes on.  In every band's group, each member is first compared with the member
+    that meets most others.  Members that are still in another component are then
+    compared with the documents that share a rare shingle with them.  So a large
+    group of near copies costs about one comparison a member, and no candidate
+    pair is left out.
     """
     known = saved(sketch_documents(docs, width), "sketches")
     filled = known.where("doc_id is not null and n_shingles > 0")
-    classes = filled.groupBy("content").agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    classes = filled.groupBy("content").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"))
     classes = saved(classes, "classes")
     copies = filled.join(classes.select("content", "a"), "content").where("doc_id != a").select("a", F.col("doc_id").alias("b"))
-    members = classes.select(F.col("a").alias("doc"), "n", F.explode("bands").alias("band"))
-    groups = members.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size")
-    members = saved(members.join(groups, "band"), "members")
 
-    first = members.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
-    links = saved(copies.union(verified(first, docs, width, percent)), "links")
+    members = classes.select(F.col("a").alias("doc"), F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = saved(members.join(sizes, "band"), "members")
+    met = members.groupBy("doc").agg(F.sum("size").alias("met"))
+    hubs = members.join(met, "doc").groupBy("band").agg(F.max(F.struct("met", "doc"))["doc"].alias("hub"))
+    members = saved(members.join(hubs, "band").select("doc", "hub").distinct(), "hubs")
+    texts = docs.select("doc_id", "text").join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = saved(texts, "candidates")
+    links = copies.union(verified(members.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")), texts, width, percent))
+    links = saved(links, "links")
     found = connected_components(links)
 
-    # Members that are not in the component of their group's hub meet the group's other components.
     of = found.select(F.col("node").alias("doc"), "component")
-    hubs = found.select(F.col("node").alias("hub"), F.col("component").alias("main"))
-    placed = (
-        members.join(of, "doc", "left").join(hubs, "hub", "left")
-        .select("band", "doc", "n", "hub", F.coalesce("component", "doc").alias("own"), F.coalesce("main", "hub").alias("main"))
-    )
-    placed = saved(placed, "placed")
-    apart = placed.where("own != main").select("band", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("own").alias("own_b"))
-    rest = (
-        placed.where("doc != hub").join(apart, "band")
-        .where("own != own_b and (own = main or doc < b)")
-        .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-        .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
+    main = found.select(F.col("node").alias("hub"), F.col("component").alias("main"))
+    placed = members.join(of, "doc", "left").join(main, "hub", "left").select(
+        "doc", "hub", F.coalesce("component", "doc").alias("own"), F.coalesce("main", "hub").alias("main")
     )
-    late = saved(verified(saved(rest, "rest"), docs, width, percent), "links")
+    apart = saved(placed.withColumn("apart", F.col("own") != F.col("main")), "placed")
+    open_hubs = apart.where("apart").select("hub").distinct()
+    unsettled = apart.join(open_hubs, "hub", "left_semi").groupBy("doc", "own").agg(F.bool_or("apart").alias("apart"))
+    rest = saved(rare_shingle_pairs(unsettled, texts, width, percent), "rest")
+    late = saved(verified(rest, texts, width, percent), "links")
     if not late.isEmpty():
         found = connected_components(links.union(late))
 
