@@ -31,13 +31,13 @@ class LineRuns:
 
     def __init__(self, spark: SparkSession, min_docs: int, runs_per_level: int = 3):
         self.spark, self.min_docs, self.runs_per_level = spark, min_docs, runs_per_level
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = [[]]
 
     def _write(self, rows: DataFrame) -> DataFrame:
         """``rows`` as a run: one sorted file for each bucket of line hashes, so that joins need no shuffle of it."""
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         name = f"line_run_{uuid.uuid4().hex}"
-        writer = rows.repartition(buckets, "line").write.format("parquet").bucketBy(buckets, "line").sortBy("line")
+        writer = rows.repartition(self.buckets, "line").write.format("parquet").bucketBy(self.buckets, "line").sortBy("line")
         writer.option("path", new_work_dir(self.spark, "line-run")).saveAsTable(name)
         return self.spark.table(name)
 
@@ -45,6 +45,8 @@ class LineRuns:
         rows = runs[0]
         for run in runs[1:]:
             rows = rows.unionByName(run)
+        # Spark may plan the union as if all runs were still read by bucket, so the rows are dealt out anew.
+        rows = rows.repartition(self.buckets, "line")
         return rows.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
     def add(self, batch: DataFrame) -> None:
