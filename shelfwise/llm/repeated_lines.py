@@ -32,27 +32,28 @@ class LineRuns:
     def __init__(self, spark: SparkSession, min_docs: int, runs_per_level: int = 3):
         self.spark, self.min_docs, self.runs_per_level = spark, min_docs, runs_per_level
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[DataFrame]] = [[]]
+        self.levels: list[list[tuple[str, str]]] = [[]]  # each run's table and folder
 
-    def _write(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame) -> tuple[str, str]:
         """``rows`` as a run: one sorted file for each bucket of line hashes, so that joins need no shuffle of it."""
-        name = f"line_run_{uuid.uuid4().hex}"
+        table, folder = f"line_run_{uuid.uuid4().hex}", new_work_dir(self.spark, "line-run")
         writer = rows.repartition(self.buckets, "line").write.format("parquet").bucketBy(self.buckets, "line").sortBy("line")
-        writer.option("path", new_work_dir(self.spark, "line-run")).saveAsTable(name)
-        return self.spark.table(name)
-
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        rows = runs[0]
-        for run in runs[1:]:
-            rows = rows.unionByName(run)
-        # Spark may plan the union as if all runs were still read by bucket, so the rows are dealt out anew.
-        rows = rows.repartition(self.buckets, "line")
+        writer.option("path", folder).saveAsTable(table)
+        return table, folder
+
+    def _merged(self, runs: list[tuple[str, str]]) -> DataFrame:
+        """The rows of several runs, summed by line.
+
+        They are read as plain files: Spark takes a union of bucketed tables for
+        bucketed although it reads them side by side, and would not sum across them.
+        """
+        rows = self.spark.read.schema(self.spark.table(runs[0][0]).schema).parquet(*[folder for _, folder in runs])
         return rows.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
 
     def add(self, batch: DataFrame) -> None:
         """Adds a batch, without the lines to whose fate it adds nothing."""
-        for run in (run for level in self.levels for run in level):
-            settled = run.where(F.col("docs") >= self.min_docs).select("line", F.col("last").alias("known_last"))
+        for table, _ in (run for level in self.levels for run in level):
+            settled = self.spark.table(table).where(F.col("docs") >= self.min_docs).select("line", F.col("last").alias("known_last"))
             same = (batch["line"] == settled["line"]) & (settled["known_last"] >= batch["last"])
             batch = batch.join(settled.hint("merge"), same, "left_anti")
         self.levels[0].append(self._write(batch))
