@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, conversations, near_duplicates, quality, repeated_lines, sharding
+from shelfwise.llm import byte_pairs, conversations, decontamination, language_id, license_scan, near_duplicates, quality, repeated_lines, sharding
 from shelfwise.llm.common import read
 
 
@@ -48,3 +48,22 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge_counts(read(spark, folder, "documents"), read(spark, folder, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return license_scan.scan_licenses(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each document and benchmark item of which it holds a copy or a paraphrase."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them; the rest is marked ``held_out``."""
+    docs = read(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    network = language_id.learn_languages(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text"), network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

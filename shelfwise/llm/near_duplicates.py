@@ -183,7 +183,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     met = members.groupBy("doc").agg(F.sum("size").alias("met"))
     hubs = members.join(met, "doc").groupBy("band").agg(F.max(F.struct("met", "doc"))["doc"].alias("hub"))
     members = saved(members.join(hubs, "band").select("doc", "hub").distinct(), "hubs")
-    texts = docs.select("doc_id", "text").join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    named = members.select(F.col("doc").alias("doc_id")).distinct().hint("merge")  # they grow with the documents
+    texts = docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
     texts = saved(texts, "candidates")
     links = copies.union(verified(members.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")), texts, width, percent))
     links = saved(links, "links")
