@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, conversations, decontamination, language_id, license_scan, near_duplicates, quality, repeated_lines, sharding
+from shelfwise.llm import byte_pairs, conversations, decontamination, html_text, language_id, license_scan, near_duplicates, quality, repeated_lines, sharding
 from shelfwise.llm.common import read
 
 
@@ -67,3 +67,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.learn_languages(docs.where(~held_out))
     found = language_id.identify(docs.select("doc_id", "text"), network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_text.extract_main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
