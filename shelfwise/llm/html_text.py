@@ -70,11 +70,11 @@ def cues_of(attributes: str) -> tuple[bool, ...]:
 def parse(source: str) -> Node:
     """The elements of a page; wrong or missing end tags are taken as browsers take them."""
     top = node = Node("html", [False] * len(CUES), None)
-    place, skipped = 0, None
+    place = 0
     for token in TOKEN.finditer(source):
         if token.start() < place:
             continue
-        if token.start() > place and skipped is None:
+        if token.start() > place:
             node.children.append(html.unescape(source[place : token.start()]))
         place, tag = token.end(), (token[1] or "").lower()
         if not tag:
@@ -122,7 +122,7 @@ class Page:
 def outline(top: Node) -> Page:
     """Reads the tree once from the top and once from the bottom, without recursion."""
     nodes, parents, texts, depths = [top], [-1], [], [0]
-    links, chars, below_links, stack, run = [0], [0], False, [], []
+    links, chars, stack, run = [0], [0], [], []
 
     def close() -> None:
         text = SPACE.sub(" ", "".join(part for _, part in run)).strip()
@@ -208,7 +208,7 @@ def decode(page: Page, chances: np.ndarray) -> list[bool]:
 
 @lru_cache(maxsize=1)
 def model() -> BoostedTrees:
-    """Trees fitted to generated pages whose main text is known; the same in every process."""
+    """Trees fitted to generated pages whose main text is known; the same in every session."""
     rows, answers = [], []
     for source, main in labelled_pages():
         page = outline(parse(source))
@@ -222,10 +222,10 @@ def model() -> BoostedTrees:
     return fit(np.array(rows), np.array(answers, float))
 
 
-def main_texts(sources: list[str | None]) -> list[str]:
+def main_texts(sources: list[str | None], trees: BoostedTrees) -> list[str]:
     """The main text of each page, its blocks joined by an empty line."""
     pages = [outline(parse(source or "")) for source in sources]
-    chances = model().probability(np.array([row for page in pages for row in page.rows]))
+    chances = trees.probability(np.array([row for page in pages for row in page.rows]))
     texts, start = [], 0
     for page in pages:
         kept = decode(page, chances[start : start + len(page.rows)])
@@ -241,6 +241,7 @@ def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:
     line.  A page that is NULL, empty or without main text has an empty text.  An
     existing column named ``text`` is replaced.
     """
+    trees = model()
     kept = pages.drop("text") if source != "text" else pages
     others = [name for name in kept.columns if name != source]
     schema = T.StructType([*(kept.schema[name] for name in others), T.StructField("text", T.StringType())])
@@ -248,7 +249,7 @@ def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts: list[str] = []
         for first in range(0, batch.num_rows, 200):
-            texts += main_texts(batch.column(source).slice(first, 200).to_pylist())
+            texts += main_texts(batch.column(source).slice(first, 200).to_pylist(), trees)
         return pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), pa.array(texts, pa.string())], names=schema.names)
 
     return map_batches(kept, work, schema)
