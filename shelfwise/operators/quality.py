@@ -184,5 +184,5 @@ def gate(sources: Mapping[str, DataFrame], tables: Sequence[str] | None = None)
     for b in blocking[1:]:
         combined = combined.unionByName(b)
     if not combined.isEmpty():
-        bad = sorted({r["table_name"] for r in combined.limit(100).collect()})
+        bad = sorted({r["table_name"] for r in combined.distinct().collect()})
         raise AuditFailed(f"snapshot violates keys or required columns in: {', '.join(bad)}")

@@ -16,12 +16,15 @@ def state_root(spark: SparkSession) -> str:
     Job state (warehouse layers, stream progress, lineage cuts) lives there so
     that every executor sees it and it survives the loss of any machine.  Only
     when the session names no such folder (a laptop or a test) is a private
-    folder created and registered for this session.
+    folder created and registered for this session; a cluster without one is an
+    error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="shelfwise-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 WRITE_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -76,14 +78,15 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,
     Integer columns (all of them, or ``whole_number_columns``) are read as
     decimals first, so ``2.0`` becomes 2; a value with a non-zero fraction
     raises an error that fails the job, so nothing is loaded from a bad file.
+    So does an amount with more decimals than its column holds.
     Header names must match the schema (case-insensitive), and a value that
     does not parse fails the job (``FAILFAST``).
     """
     if whole_number_columns is None:
         whole_number_columns = [f.name for f in schema.fields if _is_integer(f.dataType)]
-    wide = T.DecimalType(38, 6)
+    wide = T.DecimalType(38, 18)
     read_schema = T.StructType([
-        T.StructField(f.name, wide if f.name in whole_number_columns else f.dataType, True)
+        T.StructField(f.name, wide if f.name in whole_number_columns or isinstance(f.dataType, T.DecimalType) else f.dataType, True)
         for f in schema.fields])
     raw = spark.read.options(**READ_OPTIONS).schema(read_schema).csv(path)
     cols = []
@@ -94,6 +97,11 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,
             c = F.when(bad, F.raise_error(F.concat(
                 F.lit(f"fractional value in whole-number column {f.name}: "), c.cast("string")))
             ).otherwise(c).cast(f.dataType)
+        elif isinstance(f.dataType, T.DecimalType):
+            bad = c.isNotNull() & (c != c.cast(f.dataType))
+            c = F.when(bad, F.raise_error(F.concat(
+                F.lit(f"too many decimals in column {f.name}: "), c.cast("string")))
+            ).otherwise(c.cast(f.dataType))
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 
