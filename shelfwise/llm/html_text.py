@@ -189,20 +189,22 @@ def outline(top: Node) -> Page:
 def decode(page: Page, chances: np.ndarray) -> list[bool]:
     """Which nodes are kept: the likeliest choice in which nothing kept stands in a rejected node.
 
-    Nodes weigh by the text that stands directly in them, and a node is cut out of a
-    kept one only if that is clearly likelier.
+    Nodes weigh by the text that stands directly in them, and a node is cut out of
+    one that is likely main text only if that is clearly likelier.
     """
     chances = chances.clip(1e-4, 1 - 1e-4)
     weight = np.sqrt(np.array(page.own) + 0.1)
     keep, reject = (np.log(chances) * weight).tolist(), (np.log(1 - chances) * weight).tolist()
+    chances[0] = 0  # anything may be cut out of the page itself
+    cost = (CUT_COST * chances[page.parents]).tolist()
     whole = list(reject)  # the node and all below it rejected
     for i in range(len(keep) - 1, 0, -1):
         above = page.parents[i]
         whole[above] += whole[i]
-        keep[above] += max(keep[i], whole[i] - CUT_COST)
+        keep[above] += max(keep[i], whole[i] - cost[i])
     kept = [True] * len(keep)
     for i in range(1, len(keep)):
-        kept[i] = kept[page.parents[i]] and keep[i] >= whole[i] - CUT_COST
+        kept[i] = kept[page.parents[i]] and keep[i] >= whole[i] - cost[i]
     return kept
 
 
