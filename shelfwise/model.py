@@ -152,10 +152,6 @@ FACT_SCHEMA = T.StructType([
     T.StructField("row_updt_tms", T.TimestampNTZType()),
 ])
 
-# The fact as stored: partitioned by year and month of the sale.
-STORED_FACT_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
-    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
-
 # The monthly sales aggregate table.
 AGGREGATE_SCHEMA = T.StructType([
     T.StructField("pdt_ky", T.LongType()), T.StructField("locn_ky", T.LongType()),

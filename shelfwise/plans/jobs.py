@@ -8,6 +8,7 @@ per set of extracts (see :func:`shelfwise.plans.warehouse.warehouse_for`).
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +85,13 @@ def load_first_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_warehouse_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and table: rows inserted, closed, overwritten and held back."""
     wh = warehouse_for(spark, base_dir)
-    return wh.report(SNAPSHOT_DATES)
+    return wh.report(wh.runs())
 
 
 def _replay_dimension(name):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return warehouse_for(spark, base_dir).dimension(LAST, name)
+        wh = warehouse_for(spark, base_dir)
+        return wh.dimension(wh.last_run, name)
     job.__name__ = f"replay_{name}_dimension"
     job.__doc__ = f"The {name} dimension after every snapshot run."
     return job
@@ -112,25 +114,26 @@ def replay_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 def held_back_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members and sales the final run held back, and since which run."""
     wh = warehouse_for(spark, base_dir)
-    final = wh.held(LAST)
-    history = None
-    for d in SNAPSHOT_DATES:
-        h = wh.held(d).select("table_name", "id_value", F.lit(as_date(d)).alias("run_date"))
-        history = h if history is None else history.unionByName(h)
-    # The last run (before the final one) in which an id was loaded ends its
-    # held period; members get rows inserted, sales are only ever held.
-    loaded = None
-    for spec in DIMENSIONS:
-        ins = wh.dimension(LAST, spec.name).groupBy(F.col(spec.id).alias("id_value")).agg(
-            F.max(F.to_date("row_insrt_tms")).alias("_loaded"))
-        ins = ins.select(F.lit(spec.name).alias("table_name"), "id_value", "_loaded")
-        loaded = ins if loaded is None else loaded.unionByName(ins)
-    spans = history.join(final.select("table_name", "id_value"), ["table_name", "id_value"], "left_semi") \
-        .join(loaded, ["table_name", "id_value"], "left") \
+    runs = wh.runs()
+    final = wh.held(runs[-1])
+    member = ["table_name", "id_value"]
+    history = functools.reduce(DataFrame.unionByName, [
+        wh.held(d).select(*member, F.lit(d).alias("run_date")) for d in runs]).join(
+        final.select(*member), member, "left_semi").distinct()
+    # A member is loaded by every run whose snapshot holds it without its being
+    # held back; the last such run ends the earlier held periods.  Sales are
+    # never held back again once they are loaded.
+    sent = functools.reduce(DataFrame.unionByName, [
+        read_table(spark, base_dir, spec.source).filter(F.col("snapshot_date").isin(runs)).select(
+            F.lit(spec.name).alias("table_name"), F.col("id").alias("id_value"),
+            F.col("snapshot_date").alias("run_date")) for spec in DIMENSIONS if spec.parent])
+    loaded = sent.join(final.select(*member), member, "left_semi") \
+        .join(history, [*member, "run_date"], "left_anti") \
+        .groupBy(*member).agg(F.max("run_date").alias("_loaded"))
+    spans = history.join(loaded, member, "left") \
         .filter(F.col("_loaded").isNull() | (F.col("run_date") > F.col("_loaded"))) \
-        .groupBy("table_name", "id_value").agg(F.min("run_date").alias("first_held"))
-    return final.join(spans, ["table_name", "id_value"], "left").select(
-        "table_name", "id_value", "reason", "first_held")
+        .groupBy(*member).agg(F.min("run_date").alias("first_held"))
+    return final.join(spans, member, "left").select(*member, "reason", "first_held")
 
 
 def resume_interrupted_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,17 +144,17 @@ def resume_interrupted_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark, new_work_dir(spark, "resume"))
     src = _sources(spark, base_dir)
-    previous = None
-    for d in SNAPSHOT_DATES[:-1]:
-        wh.load(src, d, previous, publish=False)
-        previous = d
-    wh.load(src, LAST, previous, publish=False, stop_after_dimensions=True)
-    wh.load(src, LAST, previous, publish=False)
+    *earlier, last = src.dates()
+    wh.replay(src, earlier, publish=False)
+    previous = earlier[-1] if earlier else None
+    wh.load(src, last, previous, publish=False, stop_after_dimensions=True)
+    wh.load(src, last, previous, publish=False)
     return wh.fact()
 
 
 # -- aggregates over the warehouse -----------------------------------------
-def _wide(wh: Warehouse, run=LAST) -> DataFrame:
+def _wide(wh: Warehouse) -> DataFrame:
+    run = wh.last_run
     dims = wh.dimensions(run)
     return star_join(wh.fact(upto=run), dims["store"], dims["product"], dims["subcategory"], dims["category"])
 
@@ -165,7 +168,8 @@ def star_join_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly sales aggregate as the last run rebuilt it (years pooled)."""
-    return warehouse_for(spark, base_dir).aggregate(LAST)
+    wh = warehouse_for(spark, base_dir)
+    return wh.aggregate(wh.last_run)
 
 
 def monthly_sales_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,7 +183,7 @@ def reconcile_aggregate_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     fact = wh.fact()
     wide = _wide(wh)
     dropped = fact.join(wide.select(F.col("sls_id").alias("_k")), F.col("sls_id") == F.col("_k"), "left_anti")
-    agg = wh.aggregate(LAST)
+    agg = wh.aggregate(wh.last_run)
     money = "decimal(38,2)"
     f = fact.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(money).alias(m)
                    for c, m in (("qty", "qty"), ("amt", "amt"), ("dscnt", "dscnt"))])
@@ -207,11 +211,10 @@ def incremental_monthly_sales_refresh(spark: SparkSession, base_dir: str) -> Dat
     categories, into the previous run's aggregate; equal to a full rebuild."""
     from shelfwise.operators.aggregates import incremental_monthly_sales
     wh = warehouse_for(spark, base_dir)
-    before, after = wh.dimensions(THIRD), wh.dimensions(LAST)
+    previous, last = wh.runs()[-2:]
+    before, after = wh.dimensions(previous), wh.dimensions(last)
     out = incremental_monthly_sales(
-        wh.aggregate(THIRD), wh.fact(upto=THIRD), wh.fact().filter(
-            F.col("row_insrt_tms") == load_timestamp(as_timestamp(LAST))),
-        before, after)
+        wh.aggregate(previous), wh.fact(upto=previous), wh.appended(last), before, after)
     return write_and_read(out.orderBy("month_ky"), new_work_dir(spark, "monthly-sales"))
 
 
@@ -220,7 +223,7 @@ def publish_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = warehouse_for(spark, base_dir)
     parts = []
     for spec in DIMENSIONS:
-        t = wh.target(LAST, spec.name)
+        t = wh.target(wh.last_run, spec.name)
         parts.append(t.agg(F.count(F.lit(1)).alias("rows"),
                            F.count_if(F.col("open_close_cd") == "Y").alias("open_rows"))
                      .select(F.lit(spec.name).alias("table_name"), "rows", "open_rows"))
@@ -256,7 +259,7 @@ def rekey_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each child row of the four hierarchy edges with the id owning its parent key
     and whether that key is the id's highest."""
     wh = warehouse_for(spark, base_dir)
-    dims = wh.dimensions(LAST)
+    dims = wh.dimensions(wh.last_run)
     out = None
     for spec in (REGION, STORE, SUBCATEGORY, PRODUCT):
         parent_spec = DIMENSIONS_BY_NAME[spec.parent]
@@ -276,7 +279,8 @@ def rekey_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_version_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer's version that was current at a point in time."""
-    dim = warehouse_for(spark, base_dir).dimension(LAST, "customer")
+    wh = warehouse_for(spark, base_dir)
+    dim = wh.dimension(wh.last_run, "customer")
     t = load_timestamp(AS_OF_POINT)
     current = (F.col("row_insrt_tms") <= t) & ((F.col("open_close_cd") == "Y") | (F.col("row_updt_tms") > t))
     return dim.filter(current).select(
@@ -557,14 +561,14 @@ def monthly_sales_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark, new_work_dir(spark, "first-load"))
     wh.load(_sources(spark, base_dir), FIRST, None, publish=False)
-    return monthly_sales(_wide(wh, FIRST))
+    return monthly_sales(_wide(wh))
 
 
 def fact_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and totals of each year-month partition of the sales fact, and how
     many of them the last run appended (late sales land in old partitions)."""
     wh = warehouse_for(spark, base_dir)
-    last = load_timestamp(as_timestamp(LAST))
+    last = load_timestamp(as_timestamp(wh.last_run))
     return wh.fact().groupBy(F.year("transaction_time").alias("year"),
                              F.month("transaction_time").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("qty").cast("long").alias("total_qty"),
@@ -577,7 +581,8 @@ def customer_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer version with the interval it was current: valid_from is its
     insert time and valid_to its close time (NULL while open), for point-in-time
     joins of sales to the version in effect."""
-    dim = warehouse_for(spark, base_dir).dimension(LAST, "customer")
+    wh = warehouse_for(spark, base_dir)
+    dim = wh.dimension(wh.last_run, "customer")
     return dim.select(
         "customer_ky", "customer_id", *CUSTOMER.attribute_columns,
         F.col("row_insrt_tms").alias("valid_from"),

@@ -6,22 +6,25 @@ its date and the sales extracted by the end of that date, and writes:
 * ``dims/<date>/<dimension>``: the next state of each of the seven
   dimensions, parents first (re-key existing rows, resolve the snapshot's
   parent ids, then a type 1 or type 2 sync);
-* ``fact``: the sales appended by the run, partitioned by year and month of
-  the sale;
+* ``fact/<date>``: the sales that the run adds to the fact, partitioned by
+  year and month of the sale;
 * ``runs/<date>/sales_window``, ``sales_staged`` and ``held``: the sales
   first sent since the previous run plus its held-back ones, those the fact
   does not hold yet with keys resolved, and everything the run had to hold
   back;
 * ``runs/<date>/report``: rows inserted, closed, overwritten and held back
   per table;
-* ``target/<date>/...`` and ``aggregate/<date>``: the published layer and
-  the monthly sales aggregate.
+* ``target/<date>/...``, ``target_fact/<date>`` and ``aggregate/<date>``: the
+  published layer and the monthly sales aggregate.
 
 Every table is written to a new location, never over a path the plan reads.
-Facts are appended after the dimensions, and only sales whose id the fact does
-not hold are appended, so rerunning a run (after a failure at any point, with
-the same snapshot and ``as_of``) gives the same state.  A marker per finished
-run lets a replay skip work that is already done.
+Facts are written after the dimensions, only for sales whose id no earlier run
+loaded, and into the run's own folder.  Rerunning a run (after a failure at any
+point, with the same snapshot and ``as_of``) therefore gives the same state.
+
+A run depends on its inputs and on the runs before it.  Finished runs are filed
+under a digest of both, so that any later load of the same history reuses them:
+a new snapshot costs one run, a corrected one that run and those after it.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import hashlib
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -40,8 +44,8 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.scalars import load_timestamp
 from shelfwise.model import (
-    AGGREGATE_SCHEMA, DIMENSIONS, DIMENSIONS_BY_NAME, FACT_COLUMNS, FACT_SCHEMA, SALES_SOURCE_SCHEMA,
-    SNAPSHOT_DATES, STORED_FACT_SCHEMA, TYPE1, DimensionSpec,
+    AGGREGATE_SCHEMA, DIMENSIONS, DIMENSIONS_BY_NAME, FACT_SCHEMA, SALES_SOURCE_SCHEMA,
+    TYPE1, DimensionSpec,
 )
 from shelfwise.operators import quality
 from shelfwise.operators.aggregates import (
@@ -52,7 +56,7 @@ from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatche
 from shelfwise.operators.hierarchy import rekey_children
 from shelfwise.operators.publish import publish_upsert
 from shelfwise.session import (
-    create_text, empty_frame, path_exists, read_text, state_root, write_and_read, write_text,
+    create_text, empty_frame, finished_tables, path_exists, read_text, state_root, write_and_read, write_text,
 )
 from shelfwise.sources.snapshots import (
     as_date, as_timestamp, dimension_snapshot, extracted_before, first_sent, read_table, sales_source,
@@ -83,7 +87,6 @@ def in_parallel(*tasks):
 REPORT_SCHEMA = ("run_date date, table_name string, inserted bigint, closed bigint, "
                  "overwritten bigint, held_back bigint")
 HELD_SCHEMA = "table_name string, id_value bigint, reason string"
-EPOCH = dt.datetime(1970, 1, 1)
 # Staged sales: the source columns, first extract time, resolved keys and the
 # reason a sale was held back (NULL when it loads).
 STAGED_SCHEMA = T.StructType(SALES_SOURCE_SCHEMA.fields + [
@@ -120,34 +123,77 @@ class Sources:
             rows = rows.filter(F.col("extracted_at") >= load_timestamp(start))
         return first_sent(rows).drop("copies")
 
+    def dates(self) -> list[dt.date]:
+        """The snapshot dates that every dimension table holds, oldest first.
+
+        A date that some table lacks is still arriving and not listed.
+        """
+        held = [rows.select("snapshot_date").distinct() for rows in self.snapshots.values()]
+        complete = functools.reduce(DataFrame.union, held).groupBy("snapshot_date").count().filter(
+            F.col("snapshot_date").isNotNull() & (F.col("count") == len(held)))
+        return sorted(r["snapshot_date"] for r in complete.collect())
+
+    def digests(self, dates: list[dt.date]) -> dict[dt.date, str]:
+        """For each run date, a digest of the rows that only this run reads first.
+
+        These are the date's snapshots and the sales extracted since the run
+        before.  The sums are taken where the rows lie; one row per table and
+        date reaches the driver.
+        """
+        ends = F.array(*[load_timestamp(as_timestamp(d + dt.timedelta(days=1))) for d in dates])
+        arrived = F.date_sub(F.array_min(F.filter(ends, lambda end: end > F.col("extracted_at"))).cast("date"), 1)
+        tables = [(n, rows, F.col("snapshot_date")) for n, rows in sorted(self.snapshots.items())]
+        sums = []
+        for name, rows, date in tables + [("purchases", self.purchases, arrived)]:
+            # NULLs leave a hash as it is, so their places are hashed as well.
+            row_hash = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+            sums.append(rows.select(date.alias("run_date"), row_hash.cast("decimal(38,0)").alias("hash"))
+                        .groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), F.sum("hash").alias("total"))
+                        .select("run_date", F.lit(name).alias("name"), "n", "total"))
+        found: dict[dt.date, list] = {d: [] for d in dates}
+        for r in functools.reduce(DataFrame.union, sums).collect():
+            if r["run_date"] in found:
+                found[r["run_date"]].append(f"{r['name']}|{r['n']}|{r['total']}")
+        return {d: hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest() for d, parts in found.items()}
+
 
 class Warehouse:
-    """Working, target and aggregate tables of one warehouse, stored under ``root``."""
+    """Working, target and aggregate tables of one warehouse.
 
-    def __init__(self, spark: SparkSession, root: str):
+    New runs are stored under ``root``.  ``reused`` maps the dates of runs that
+    other loads finished to the roots that hold them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, reused: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.reused = {as_date(d): r for d, r in (reused or {}).items()}
 
     # -- locations -------------------------------------------------------
+    def _path(self, layer: str, run_date) -> str:
+        d = as_date(run_date)
+        return f"{self.reused.get(d, self.root)}/{layer}/{d.isoformat()}"
+
     def dim_path(self, run_date, name: str) -> str:
-        return f"{self.root}/dims/{as_date(run_date).isoformat()}/{name}"
+        return f"{self._path('dims', run_date)}/{name}"
 
     def target_path(self, run_date, name: str) -> str:
-        return f"{self.root}/target/{as_date(run_date).isoformat()}/{name}"
+        return f"{self._path('target', run_date)}/{name}"
 
     def run_path(self, run_date, what: str) -> str:
-        return f"{self.root}/runs/{as_date(run_date).isoformat()}/{what}"
+        return f"{self._path('runs', run_date)}/{what}"
 
     def aggregate_path(self, run_date) -> str:
-        return f"{self.root}/aggregate/{as_date(run_date).isoformat()}"
+        return self._path("aggregate", run_date)
 
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact"
+    def runs(self, layer: str = "fact") -> list[dt.date]:
+        """Dates of the runs whose sales ``layer`` holds in full, oldest first."""
+        own = {as_date(name) for name in finished_tables(self.spark, f"{self.root}/{layer}")}
+        return sorted(own | set(self.reused))
 
     @property
-    def target_fact_path(self) -> str:
-        return f"{self.root}/target_fact"
+    def last_run(self) -> dt.date:
+        return self.runs()[-1]
 
     def _complete(self, path: str) -> bool:
         return path_exists(self.spark, f"{path}/_SUCCESS")
@@ -170,19 +216,27 @@ class Warehouse:
         return {d.name: self.dimension(run_date, d.name) for d in DIMENSIONS}
 
     def fact(self, upto=None) -> DataFrame:
-        """The sales fact, or the part of it appended by runs up to ``upto``."""
-        return self._fact_at(self.fact_path, upto)
+        """The sales fact, or the part of it loaded by runs up to ``upto``."""
+        return self._sales("fact", [d for d in self.runs() if upto is None or d <= as_date(upto)])
 
-    def target_fact(self, upto=None) -> DataFrame:
-        return self._fact_at(self.target_fact_path, upto)
+    def target_fact(self) -> DataFrame:
+        return self._sales("target_fact", self.runs("target_fact"))
 
-    def _fact_at(self, path: str, upto) -> DataFrame:
-        if not path_exists(self.spark, path):
+    def appended(self, run_date) -> DataFrame:
+        """The sales that one run added to the fact, read from its own folder only."""
+        return self._sales("fact", [run_date])
+
+    def _sales(self, layer: str, run_dates) -> DataFrame:
+        if not run_dates:
             return empty_frame(self.spark, FACT_SCHEMA)
-        df = self.spark.read.schema(STORED_FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
-        if upto is not None:
-            df = df.filter(F.col("row_insrt_tms") <= load_timestamp(as_timestamp(upto)))
-        return df
+        return self.spark.read.schema(FACT_SCHEMA).option("recursiveFileLookup", "true").parquet(
+            *[self._path(layer, d) for d in run_dates])
+
+    def _write_sales(self, sales: DataFrame, layer: str, run_date) -> None:
+        """Replace one run's part of ``layer``, with few files per year and month."""
+        sales.withColumn("year", F.year("transaction_time")).withColumn("month", F.month("transaction_time")) \
+            .hint("rebalance", F.col("year"), F.col("month")) \
+            .write.mode("overwrite").partitionBy("year", "month").parquet(self._path(layer, run_date))
 
     def target(self, run_date, name: str) -> DataFrame:
         spec = DIMENSIONS_BY_NAME[name]
@@ -246,7 +300,8 @@ class Warehouse:
             return
 
         staged_path = self.run_path(d, "sales_staged")
-        sales = unmatched_rows(window, self.fact())
+        earlier = self.fact(upto=previous) if previous is not None else empty_frame(spark, FACT_SCHEMA)
+        sales = unmatched_rows(window, earlier)
         staged = write_and_read(resolve_sales(sales, new["store"], new["product"], new["customer"]),
                                 staged_path)
         # The sales are audited before anything is appended to the fact.
@@ -258,9 +313,7 @@ class Warehouse:
         for h in held_parts[1:]:
             held = held.unionByName(h)
         in_parallel(
-            lambda: appended.withColumn("year", F.year("transaction_time")).withColumn(
-                "month", F.month("transaction_time")).write.mode("append").partitionBy(
-                "year", "month").parquet(self.fact_path),
+            lambda: self._write_sales(appended, "fact", d),
             lambda: held.write.mode("overwrite").parquet(self.run_path(d, "held")),
         )
         held = spark.read.schema(HELD_SCHEMA).parquet(self.run_path(d, "held"))
@@ -299,7 +352,7 @@ class Warehouse:
                 F.count_if((F.col("open_close_cd") == "Y") & (F.col("row_updt_tms") == t)
                            & (F.col("row_insrt_tms") < t)).alias("overwritten"),
             ).select(F.lit(spec.name).alias("table_name"), "*"))
-        parts.append(self.fact().filter(F.col("row_insrt_tms") == t).agg(
+        parts.append(self.appended(d).agg(
             F.count(F.lit(1)).alias("inserted")).select(
             F.lit("sales").alias("table_name"), "inserted", F.lit(0).cast("long").alias("closed"),
             F.lit(0).cast("long").alias("overwritten")))
@@ -326,14 +379,11 @@ class Warehouse:
             return run
 
         def fact_task():
-            # Sales appended by runs the target has not seen yet: newer than
-            # its latest insert time, a filter that prunes old fact files.
-            target = self.target_fact()
-            seen = target.select(F.coalesce(F.max("row_insrt_tms"), load_timestamp(EPOCH))).scalar()
-            add = self.fact(upto=d).filter(F.col("row_insrt_tms") > seen)
-            add.withColumn("year", F.year("transaction_time")).withColumn(
-                "month", F.month("transaction_time")).write.mode("append").partitionBy(
-                "year", "month").parquet(self.target_fact_path)
+            # This run's sales, and those of earlier runs that were not published.
+            published = set(self.runs("target_fact"))
+            for run in self.runs():
+                if run == d or (run < d and run not in published):
+                    self._write_sales(self.appended(run), "target_fact", run)
 
         return [dimension_task(spec) for spec in DIMENSIONS] + [fact_task]
 
@@ -350,22 +400,39 @@ class Warehouse:
                              new["category"])
             totals = monthly_sales(wide, "month")
         else:
-            t = load_timestamp(as_timestamp(d))
             totals = incremental_monthly_sales(
                 self.aggregate(previous), self.fact(upto=previous),
-                self.fact().filter(F.col("row_insrt_tms") == t), self.dimensions(previous), new)
+                self.appended(d), self.dimensions(previous), new)
         agg = stamp_aggregate(totals, as_timestamp(d))
         order_by_month(agg).write.mode("overwrite").parquet(self.aggregate_path(d))
 
     # -- a sequence of runs ---------------------------------------------
-    def replay(self, sources: Sources, run_dates=SNAPSHOT_DATES, publish: bool = True) -> "Warehouse":
-        """Run every date in ascending order, skipping runs already finished."""
-        previous = None
-        for d in sorted(as_date(x) for x in run_dates):
+    def replay(self, sources: Sources, run_dates=None, publish: bool = True) -> "Warehouse":
+        """Run every snapshot date in ascending order, skipping runs already finished."""
+        self._run_missing(sources, run_dates, publish)
+        return self
+
+    def load_arrived(self, sources: Sources) -> DataFrame:
+        """Run the snapshot dates not loaded yet; what each of these runs did, per table."""
+        made = self._run_missing(sources, None, True)
+        return self.report(made) if made else self.spark.createDataFrame([], REPORT_SCHEMA)
+
+    def _run_missing(self, sources: Sources, run_dates, publish: bool) -> list[dt.date]:
+        previous, made = None, []
+        for d in sorted(as_date(x) for x in (sources.dates() if run_dates is None else run_dates)):
             if not self.is_done(d):
                 self.load(sources, d, previous, publish=publish)
+                made.append(d)
             previous = d
-        return self
+        return made
+
+    def reloaded_from(self, sources: Sources, first, root: str) -> "Warehouse":
+        """This warehouse with the run of ``first`` and all later ones made anew under ``root``.
+
+        Earlier runs are shared with this warehouse, and nothing of the replaced ones is read.
+        """
+        kept = {d: self.reused.get(d, self.root) for d in self.runs() if d < as_date(first)}
+        return Warehouse(self.spark, root, kept).replay(sources)
 
 
 @functools.lru_cache(maxsize=1)
@@ -378,51 +445,48 @@ def _code_version() -> str:
     return h.hexdigest()[:16]
 
 
-def _input_fingerprint(spark: SparkSession, base_dir: str) -> str:
-    """Identity of the extracts: path, size and modification time of each input."""
+def _files_digest(spark: SparkSession, base_dir: str) -> str:
+    """Identity of the extracts' files: path, size and modification time of each."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256(_code_version().encode())
+    seen = []
     for name in SOURCE_NAMES:
         p = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
-        fs = p.getFileSystem(conf)
-        st = fs.getFileStatus(p)
-        h.update(f"{fs.makeQualified(p).toString()}|{st.getLen()}|{st.getModificationTime()}".encode())
-    return h.hexdigest()[:20]
-
-
-def warehouse_home(spark: SparkSession, base_dir: str, run_dates=SNAPSHOT_DATES) -> str:
-    """The folder that holds the loads of the extracts in ``base_dir``.
-
-    It is named by the extracts' identity, the run dates and the code
-    version, under the cluster's shared checkpoint folder.
-    """
-    tag = hashlib.sha256(",".join(str(as_date(d)) for d in run_dates).encode()).hexdigest()[:8]
-    return f"{state_root(spark)}/warehouse-{_input_fingerprint(spark, base_dir)}-{tag}"
-
-
-def publish_build(spark: SparkSession, home: str, build_root: str) -> Warehouse:
-    """Make a finished load the one that jobs read; the first finished load wins."""
-    create_text(spark, f"{home}/CURRENT", build_root)
-    return Warehouse(spark, read_text(spark, f"{home}/CURRENT").strip())
-
-
-def warehouse_for(spark: SparkSession, base_dir: str, run_dates=SNAPSHOT_DATES,
-                  root: str | None = None) -> Warehouse:
-    """The warehouse loaded from the extracts in ``base_dir`` through ``run_dates``.
-
-    With ``root`` the runs are loaded (or resumed) there.  Without it, jobs
-    that need the same history share one load: a finished load is found
-    through the ``CURRENT`` pointer of the extracts' home folder; otherwise
-    this call loads into a build folder of its own and publishes it, so
-    concurrent callers never write the same files.
+        files = p.getFileSystem(conf).listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:20]
+
+
+def warehouse_for(spark: SparkSession, base_dir: str, upto=None, root: str | None = None) -> Warehouse:
+    """The warehouse loaded from every snapshot of ``base_dir``, or those up to ``upto``.
+
+    With ``root`` the runs are loaded (or resumed) there.  Without it, all loads
+    of the state folder share their finished runs.  Extracts whose files are
+    unchanged are recognised at once.  Otherwise the inputs of each run are
+    compared, and only runs that no load has finished with these inputs are
+    made, in a build folder of this call, so that concurrent callers never write
+    the same files.
     """
     sources = Sources.read(spark, base_dir)
     if root is not None:
-        return Warehouse(spark, root).replay(sources, run_dates)
-    home = warehouse_home(spark, base_dir, run_dates)
-    if path_exists(spark, f"{home}/CURRENT"):
-        return Warehouse(spark, read_text(spark, f"{home}/CURRENT").strip())
+        return Warehouse(spark, root).replay(sources, [d for d in sources.dates() if upto is None or d <= as_date(upto)])
+    home = f"{state_root(spark)}/warehouse-{_code_version()}"
     build = f"{home}/build-{uuid.uuid4().hex[:12]}"
-    Warehouse(spark, build).replay(sources, run_dates)
-    return publish_build(spark, home, build)
+    known = f"{home}/extracts/{_files_digest(spark, base_dir)}-{upto or 'all'}"
+    if path_exists(spark, known):
+        return Warehouse(spark, build, json.loads(read_text(spark, known)))
+    dates = [d for d in sources.dates() if upto is None or d <= as_date(upto)]
+    inputs = sources.digests(dates) if dates else {}
+    wh, previous, history = Warehouse(spark, build), None, ""
+    for d in dates:
+        history = hashlib.sha256(f"{history}|{d}|{inputs[d]}".encode()).hexdigest()
+        filed = f"{home}/finished/{history}"
+        if not path_exists(spark, filed):
+            wh.load(sources, d, previous)
+            create_text(spark, filed, build)
+        wh.reused[d] = read_text(spark, filed).strip()
+        previous = d
+    create_text(spark, known, json.dumps({d.isoformat(): r for d, r in wh.reused.items()}))
+    return wh

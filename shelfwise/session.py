@@ -46,6 +46,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in ``folder`` whose write was completed, in name order."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return sorted(n for n in names if path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file through the Hadoop file system API."""
     jvm = spark.sparkContext._jvm

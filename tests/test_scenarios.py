@@ -264,7 +264,7 @@ def test_held_back_rows_report_reason_and_first_held_run(spark, scratch):
         "stores": every(100, 10, "Shop") + every(101, 11, "Lost shop"),
         "categories": every(1, "Food"),
         "subcategories": every(20, 1, "Fruit"),
-        "products": every(200, 20, "Apple"),
+        "products": every(200, 20, "Apple") + [(201, sub, "Pear", d) for sub, d in zip((20, 99, 20, 99), dates)],
         "customers": every(5, "Ann", None, "Lee", "Town"),
     }
     ts = dt.datetime
@@ -284,4 +284,5 @@ def test_held_back_rows_report_reason_and_first_held_run(spark, scratch):
         ("store", 101): ("parent", dates[0]),
         ("sales", 2): ("store", dates[0]),
         ("sales", 3): ("product", dates[2]),
+        ("product", 201): ("parent", dates[3]),
     }
