@@ -17,7 +17,8 @@ def unmatched_rows(sales: DataFrame, fact: DataFrame) -> DataFrame:
     """Source sales whose id the fact table does not hold yet.
 
     The candidates of one run are few next to the fact, so the fact's ids
-    are narrowed by a semi join onto them first and never shuffled whole.
+    are narrowed by a semi join onto them first.  They are not shuffled while the
+    candidates' ids fit a broadcast.
     """
     return new_keys_only(sales, "id", fact, "sls_id")
 

@@ -63,7 +63,8 @@ def new_keys_only(df: DataFrame, key: str, existing: DataFrame, existing_key: st
     For a small ``df`` against a large ``existing`` table: the large side is
     first narrowed by a semi join onto ``df``'s keys (which the planner can
     broadcast into the large scan), and ``df`` is then anti-joined with that
-    small result, so the large table is scanned but never shuffled.
+    small result.  The large table is shuffled only if ``df``'s keys exceed the
+    broadcast threshold.
     """
     keys = df.select(F.col(key).alias("_new_key"))
     hits = existing.select(F.col(existing_key).alias("_hit_key")).join(

@@ -447,6 +447,10 @@ def sales_with_customer_snapshot(spark: SparkSession, base_dir: str) -> DataFram
                                                 read_table(spark, base_dir, "customers"))
 
 
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(_final_sales(spark, base_dir))
+
+
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.snapshot_diff(read_table(spark, base_dir, "customers"), CUSTOMER)
 

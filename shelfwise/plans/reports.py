@@ -348,6 +348,36 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFr
     return df.filter(h < F.lit(int(round(fraction * scale))))
 
 
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase: how many buy again in
+    each later month, and for how much.
+
+    Sales are first summed per customer and month, so a customer with very many
+    sales adds only one row a month to the later steps.
+    """
+    month = F.year("transaction_time") * 12 + F.month("transaction_time") - 1
+    monthly = sales.filter(F.col("customer_id").isNotNull() & F.col("transaction_time").isNotNull()) \
+        .groupBy("customer_id", month.alias("month")) \
+        .agg(F.sum(F.coalesce("amount", F.lit(0))).cast("decimal(30,2)").alias("amt"))
+    since_first = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    cohorts = since_first.groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("amt").cast("decimal(30,2)").alias("total_amt"))
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("cohort_size", size).select(
+        (F.floor(F.col("cohort") / 12) * 100 + F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_since").cast("int"), "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_amt")
+
+
+def version_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Dimension versions found in only one of two states, whatever their surrogate ``key``:
+    ``removed`` if only in ``before``, ``added`` if only in ``after``."""
+    old, new = before.drop(key), after.drop(key)
+    return old.exceptAll(new).select(F.lit("removed").alias("action"), "*").unionByName(
+        new.exceptAll(old).select(F.lit("added").alias("action"), "*"))
+
+
 def final_sales(purchases: DataFrame, date=LAST_SNAPSHOT) -> DataFrame:
     """Sales as of the last snapshot: one first-sent row per id."""
     return sales_source(purchases, date)

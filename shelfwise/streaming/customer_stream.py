@@ -1,11 +1,9 @@
 """Customer change events from a stream of full snapshots.
 
-Each micro-batch carries one or more snapshot dates of the customer table.
-Dates are handled in ascending order; each is compared by id with the
-previous snapshot, which the job keeps as state next to the set of ids it
-has ever seen.  Events and state are written to locations named by the
-snapshot date, so a replayed batch rewrites the same files and a restart
-resumes after the last finished snapshot.
+A snapshot may arrive in any number of files and micro-batches.  Each batch's
+rows are stored under its number, so a replayed batch rewrites the same files.
+The events of every snapshot date that a batch touches, and of later dates, are
+then computed anew from all rows stored for them, and replace the earlier ones.
 """
 
 from __future__ import annotations
@@ -18,15 +16,13 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.scalars import any_differs
 from shelfwise.model import CUSTOMER
-from shelfwise.session import empty_frame, path_exists
+from shelfwise.session import empty_frame, finished_tables
 
 ATTRIBUTES = [s for s, _ in CUSTOMER.attributes]
 CUSTOMER_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType())]
     + [T.StructField(a, T.StringType()) for a in ATTRIBUTES]
     + [T.StructField("snapshot_date", T.DateType())])
-STATE_SCHEMA = T.StructType([f for f in CUSTOMER_SCHEMA.fields if f.name != "snapshot_date"])
-SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 EVENT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("change_type", T.StringType())])
 
@@ -37,20 +33,6 @@ def customer_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
             .option("recursiveFileLookup", "true").parquet(landing))
 
 
-def _done_dates(spark: SparkSession, root: str) -> list[str]:
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for s in fs.listStatus(p):
-        name = s.getPath().getName()
-        if name.startswith("snapshot_date=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")):
-            out.append(name.split("=", 1)[1])
-    return sorted(out)
-
-
 def snapshot_events(previous: DataFrame | None, seen: DataFrame | None, current: DataFrame) -> DataFrame:
     """Events of ``current`` against the previous snapshot and all ids seen before."""
     cur = current.select("id", *ATTRIBUTES)
@@ -71,35 +53,36 @@ def snapshot_events(previous: DataFrame | None, seen: DataFrame | None, current:
 
 
 def customer_changes_handler(spark: SparkSession, out_root: str) -> Callable[[DataFrame, int], None]:
-    """Emit change events for every snapshot date in a batch, oldest first."""
-    state, seen_root, events = f"{out_root}/state", f"{out_root}/seen", f"{out_root}/events"
+    """Keep the change events of every snapshot date up to date as its rows arrive."""
+    stored, events = f"{out_root}/rows", f"{out_root}/events"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The distinct snapshot dates of one batch: a handful of values.
-        dates = sorted(r["snapshot_date"].isoformat() for r in batch.select("snapshot_date").distinct().collect())
-        for d in dates:
-            done = [x for x in _done_dates(spark, state) if x < d]
-            prev = seen = None
-            if done:
-                prev = spark.read.schema(STATE_SCHEMA).parquet(f"{state}/snapshot_date={done[-1]}")
-                seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_root}/snapshot_date={done[-1]}")
-            current = batch.filter(F.col("snapshot_date") == F.lit(d).cast("date")).drop("snapshot_date")
-            snapshot_events(prev, seen, current).write.mode("overwrite").parquet(f"{events}/snapshot_date={d}")
-            ids = current.select("id")
-            (ids if seen is None else seen.unionByName(ids)).distinct() \
-                .write.mode("overwrite").parquet(f"{seen_root}/snapshot_date={d}")
-            current.write.mode("overwrite").parquet(f"{state}/snapshot_date={d}")
+        batch.filter(F.col("snapshot_date").isNotNull()).write.mode("overwrite") \
+            .partitionBy("snapshot_date").parquet(f"{stored}/batch={batch_id}")
+        rows = spark.read.schema(CUSTOMER_SCHEMA).parquet(stored)
+        # One row per snapshot date reaches the driver.
+        dates = sorted((r["snapshot_date"], r["touched"]) for r in rows.groupBy("snapshot_date").agg(
+            F.max(F.col("batch") == batch_id).alias("touched")).collect())
+        first = min((d for d, touched in dates if touched), default=None)
+        previous = None
+        for d, _ in dates:
+            if first is not None and d >= first:
+                before = rows.filter(F.col("snapshot_date") == F.lit(previous)) if previous else None
+                seen = rows.filter(F.col("snapshot_date") < F.lit(d)).select("id").distinct()
+                snapshot_events(before, seen, rows.filter(F.col("snapshot_date") == F.lit(d))) \
+                    .write.mode("overwrite").parquet(f"{events}/snapshot_date={d.isoformat()}")
+            previous = d
     return handle
 
 
 def all_events(spark: SparkSession, out_root: str) -> DataFrame:
     """Every event emitted so far: id, snapshot_date, change_type."""
     events = f"{out_root}/events"
-    dates = _done_dates(spark, events)
-    if not dates:
+    names = finished_tables(spark, events)
+    if not names:
         return empty_frame(spark, T.StructType([
             T.StructField("id", T.LongType()), T.StructField("snapshot_date", T.DateType()),
             T.StructField("change_type", T.StringType())]))
-    paths = [f"{events}/snapshot_date={d}" for d in dates]
+    paths = [f"{events}/{name}" for name in names]
     return spark.read.option("basePath", events).parquet(*paths).select(
         "id", F.col("snapshot_date").cast("date"), "change_type")
