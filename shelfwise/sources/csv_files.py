@@ -10,6 +10,7 @@ fractional id such as ``7.5`` fails the job.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,21 +134,26 @@ def stage_reload(spark: SparkSession, folders: Mapping[str, str], schemas: Mappi
 
     Every folder is read and validated before any staging table is
     replaced: a malformed value or header stops the load with nothing
-    written.  Returns the staging location of each table.
+    written.  The validated copies lie in a folder of this call, which is
+    removed at the end.  Returns the staging location of each table.
     """
     frames = {}
     for table, folder in folders.items():
         cols = (whole_number_columns or {}).get(table)
         frames[table] = csv_ingest(spark, folder, schemas[table], cols)
-    check = f"{staging_root.rstrip('/')}/_validated"
-    for table, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{check}/{table}")
+    check = f"{staging_root.rstrip('/')}/_validated-{uuid.uuid4().hex[:12]}"
     out = {}
-    for table in frames:
-        staged = spark.read.schema(schemas[table]).parquet(f"{check}/{table}")
-        target = f"{staging_root.rstrip('/')}/{table}"
-        staged.write.mode("overwrite").parquet(target)
-        out[table] = target
+    try:
+        for table, df in frames.items():
+            df.write.parquet(f"{check}/{table}")
+        for table in frames:
+            staged = spark.read.schema(schemas[table]).parquet(f"{check}/{table}")
+            target = f"{staging_root.rstrip('/')}/{table}"
+            staged.write.mode("overwrite").parquet(target)
+            out[table] = target
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(check)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     return out
 
 
