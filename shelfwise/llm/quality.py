@@ -159,13 +159,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad) for some documents.
     With too few labels no cutoff is eligible, and only the base rules reject: fewer
     than ten words, or over a fifth of the words in repeated windows of five.
-    The texts are measured twice, so that they need not be written in between.
+    Measuring costs far more than writing, so the measured documents are written once.
     """
-    cutoffs = learn_cutoffs(measure(docs.select("doc_id", "lang", "text")), labels)
-    return apply_cutoffs(measure(docs), cutoffs)
+    measured = saved(measure(docs), "measured")
+    return apply_cutoffs(measured, learn_cutoffs(measured, labels))
 
 
 def judge_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """As ``judge_documents``, without the texts, which are measured once."""
+    """As ``judge_documents``, without the texts, which are not written."""
     measured = saved(measure(docs.select("doc_id", "lang", "text")).drop("text"), "measured")
     return apply_cutoffs(measured, learn_cutoffs(measured, labels))
