@@ -57,8 +57,12 @@ def stamp_aggregate(agg: DataFrame, as_of) -> DataFrame:
 
 
 def order_by_month(agg: DataFrame) -> DataFrame:
-    """Rows in ascending month order, as the aggregate table is written."""
-    return agg.orderBy("month_ky")
+    """Rows in ascending month order, as the aggregate table is written.
+
+    Stores and products follow in the order, so that one month may be split over
+    several tasks.
+    """
+    return agg.orderBy("month_ky", "locn_ky", "pdt_ky")
 
 
 def ordered_string_agg(df: DataFrame, by: str, value: str, sep: str = ",") -> DataFrame:

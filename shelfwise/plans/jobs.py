@@ -18,7 +18,7 @@ from shelfwise.model import (
     STORE, SUBCATEGORY,
 )
 from shelfwise.operators import calendars, quality
-from shelfwise.operators.aggregates import monthly_sales, star_join
+from shelfwise.operators.aggregates import monthly_sales, order_by_month, star_join
 from shelfwise.operators.dimensions import (
     insert_new_members as insert_members, keys_needed, resolve_snapshot, scd1_overwrite as overwrite1,
     scd2_version as version2, soft_delete as close_missing, sync_type1 as sync1, sync_type2 as sync2,
@@ -215,7 +215,7 @@ def incremental_monthly_sales_refresh(spark: SparkSession, base_dir: str) -> Dat
     before, after = wh.dimensions(previous), wh.dimensions(last)
     out = incremental_monthly_sales(
         wh.aggregate(previous), wh.fact(upto=previous), wh.appended(last), before, after)
-    return write_and_read(out.orderBy("month_ky"), new_work_dir(spark, "monthly-sales"))
+    return write_and_read(order_by_month(out), new_work_dir(spark, "monthly-sales"))
 
 
 def publish_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
