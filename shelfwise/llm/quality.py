@@ -3,8 +3,9 @@
 A rule rejects a document if one of its measures is over a cutoff.  The cutoffs
 are chosen on labelled documents, for each language on its own.  A cutoff is
 eligible only if an exact binomial test shows that it rejects fewer than a given
-share of good documents; the test's level is divided among all cutoffs that are
-tried, so all choices hold together.
+share of good documents.  The cutoffs of one measure are tested from the highest
+down, to the first that fails, so that the test's level is divided only among the
+measures and languages, and all choices hold together.
 """
 
 from __future__ import annotations
@@ -109,6 +110,10 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.02, le
     the one that rejects most bad documents wins, where a good document weighs as
     much as ``GOOD_WEIGHT`` bad ones; of equals, the highest.  A document that is
     labelled both good and bad counts as good.
+
+    A language with so few good documents that no cutoff could pass is not tested
+    and takes no part of the level.  That depends on their number alone, not on
+    what the cutoffs reject, so the bound holds.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
 
@@ -128,12 +133,17 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.02, le
     def total(kind: str) -> Column:
         return F.aggregate("cells", F.lit(0).cast("long"), lambda n, c: n + c[kind]).alias(kind)
 
-    choices = cells.select("lang", "rule", "n_good", "cells", F.posexplode(F.element_at(tried, F.col("rule"))).alias("place", "cutoff"))
+    # A few rows for each language: its measures, and those of languages with at least as many good documents.
+    cells = cells.withColumn("tests", F.count("*").over(Window.partitionBy(F.lit(0)).orderBy(F.desc("n_good"))))
+    can_pass = chance_of_so_few(F.lit(0).cast("long"), F.col("n_good"), risk) <= level / F.col("tests")
+    cells = cells.withColumn("all_tests", F.max(F.when(can_pass, F.col("tests"))).over(Window.partitionBy(F.lit(0)))).where("tests <= all_tests")
+
+    choices = cells.select("lang", "rule", "n_good", "all_tests", "cells", F.posexplode(F.element_at(tried, F.col("rule"))).alias("place", "cutoff"))
     choices = choices.withColumn("cells", F.filter("cells", lambda c: c["over"] > F.col("place"))).select(
-        "lang", "rule", "n_good", "cutoff", total("good"), total("bad")
+        "lang", "rule", "n_good", "all_tests", "cutoff", total("good"), total("bad")
     )
-    trials = F.count("*").over(Window.partitionBy(F.lit(0)))  # a few rows for each language
-    eligible = choices.withColumn("trials", trials).where(chance_of_so_few(F.col("good"), F.col("n_good"), risk) <= level / F.col("trials"))
+    # A lower cutoff rejects no fewer good documents, so whatever passes here comes before the first failure.
+    eligible = choices.where(chance_of_so_few(F.col("good"), F.col("n_good"), risk) <= level / F.col("all_tests"))
     gain = F.struct((F.col("bad") - GOOD_WEIGHT * F.col("good")).alias("gain"), "cutoff")
     best = eligible.groupBy("lang", "rule").agg(F.max(gain).alias("best")).where("best.gain > 0")
     return best.groupBy("lang").agg(*[F.max(F.when(F.col("rule") == name, F.col("best.cutoff"))).alias(f"{name}_cutoff") for name in CUTOFFS])
