@@ -43,25 +43,27 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     Turns are ordered by ``turn``, then by role and text.  A turn that is logged
     twice in one conversation counts once.  Of equal conversations the smallest
-    ``conv_id`` stays, and ``n_logs`` counts them.  Rows without ``conv_id`` form
-    one conversation.  A NULL role or text is an empty one.  Other columns are
-    ignored, and no rows give no rows.
+    ``conv_id`` stays, and ``n_logs`` counts them.  Nothing tells which rows without
+    ``conv_id`` belong together, so each is rendered as a conversation of one turn.
+    A NULL role or text is an empty one.  Other columns are ignored, and no rows
+    give no rows.
     """
-    turns = turns.select("conv_id", "turn", "role", "text").distinct()
+    chat = rendered_turn(F.col("role"), F.col("text"))
+    one = F.lit(1).cast("long")
+    alone = turns.where("conv_id is null").select("conv_id", one.alias("n_turns"), one.alias("n_logs"), chat.alias("text"))
+    turns = turns.where("conv_id is not null").select("conv_id", "turn", "role", "text").distinct()
     prefixes = saved(turn_prefixes(turns), "turn-prefixes")
     whole = prefixes.groupBy("conv_id").agg(F.max(F.struct("depth", "one", "two")).alias("last")).select("conv_id", "last.*")
     logs = whole.groupBy("depth", "one", "two").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_logs"))
     ends = whole.select("conv_id", F.col("depth").alias("n_turns"))
-    inner = (
-        prefixes.join(ends, prefixes["conv_id"].eqNullSafe(ends["conv_id"]))
-        .where("depth < n_turns").select("depth", "one", "two").distinct()
-    )
+    inner = prefixes.join(ends, "conv_id").where("depth < n_turns").select("depth", "one", "two").distinct()
     longest = logs.join(inner, ["depth", "one", "two"], "left_anti").select(
-        F.col("conv_id").alias("kept_id"), F.col("depth").cast("long").alias("n_turns"), "n_logs"
+        "conv_id", F.col("depth").cast("long").alias("n_turns"), "n_logs"
     )
-    rendered = turns.select("conv_id", F.struct("turn", "role", "text", rendered_turn(F.col("role"), F.col("text")).alias("chat")).alias("said"))
-    return (
-        rendered.join(longest, rendered["conv_id"].eqNullSafe(longest["kept_id"]))
+    rendered = turns.select("conv_id", F.struct("turn", "role", "text", chat.alias("chat")).alias("said"))
+    whole_logs = (
+        rendered.join(longest, "conv_id")
         .groupBy("conv_id", "n_turns", "n_logs")
         .agg(F.array_join(F.sort_array(F.collect_list("said"))["chat"], "\n").alias("text"))
     )
+    return whole_logs.union(alone)
