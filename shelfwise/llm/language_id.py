@@ -8,6 +8,7 @@ side, and every byte of a text is read.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,19 +141,34 @@ def train(texts: list[bytes], labels: list[str], rounds: int = 240, batch: int =
     return network
 
 
+def drawn_stretches(text: bytes, most: int) -> bytes:
+    """At most ``most`` stretches from anywhere in ``text``, in their order; equal texts give the same ones."""
+    count = -(-len(text) // STRETCH)
+    if count <= most:
+        return text
+    places = np.sort(np.random.default_rng(zlib.crc32(text)).choice(count, most, replace=False)).tolist()
+    return b"".join(text[place * STRETCH : (place + 1) * STRETCH] for place in places)
+
+
 def learn_languages(labelled: DataFrame, per_language: int = 300, most_bytes: int = 4000) -> Network | None:
     """A network learnt from ``doc_id``, ``text`` and ``lang``; None if no text is labelled.
 
     The fit takes about ``per_language`` documents of each language, drawn by hashed
-    ``doc_id``, and their first ``most_bytes`` characters, whatever the size of the
-    table.  ``doc_id`` serves for nothing else.
+    ``doc_id``, and of each about ``most_bytes`` bytes in stretches from anywhere in
+    its text, whatever the size of the table.  ``doc_id`` serves for nothing else.
     """
     known = labelled.where("lang is not null and text is not null")
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) <= per_language / F.col("n")
-    rows = known.join(F.broadcast(counts), "lang").where(drawn).select("lang", F.substring("text", 1, most_bytes).alias("text")).collect()
-    rows = sorted((row["lang"], row["text"].encode()) for row in rows if row["text"])
-    return train([text for _, text in rows], [lang for lang, _ in rows]) if rows else None
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch.column("text").cast(pa.large_binary()).to_pylist()
+        parts = pa.array([drawn_stretches(text, -(-most_bytes // STRETCH)) for text in texts], pa.binary())
+        return pa.RecordBatch.from_arrays([batch.column("lang"), parts], names=["lang", "part"])
+
+    chosen = known.join(F.broadcast(counts), "lang").where(drawn).select("lang", "text")
+    rows = sorted((row["lang"], bytes(row["part"])) for row in map_batches(chosen, work, "lang string, part binary").collect() if row["part"])
+    return train([part for _, part in rows], [lang for lang, _ in rows]) if rows else None
 
 
 def identify(docs: DataFrame, network: Network | None) -> DataFrame:
