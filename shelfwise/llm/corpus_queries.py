@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, conversations, decontamination, html_text, language_id, license_scan, near_duplicates, quality, repeated_lines, sharding
+from shelfwise.llm import byte_pairs, conversations, decontamination, html_text, language_id, license_scan, near_duplicates, quality, repeated_lines, sharding, word_runs
 from shelfwise.llm.common import read
 
 
@@ -73,3 +73,23 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = html_text.extract_main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def digest_word_runs(docs: DataFrame) -> DataFrame:
+    """Of every row of ``docs``: how many periodic runs its text has, the longest one, and digests of all runs and of the collapsed text.
+
+    Among runs of one length the first one counts, then the one of the smallest period.
+    """
+    found = word_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("back"), (-run["period"]).alias("short"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.back")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.short")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.short")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
