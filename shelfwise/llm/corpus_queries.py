@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, conversations, decontamination, html_text, language_id, license_scan, near_duplicates, quality, repeated_lines, sharding, word_runs
+from shelfwise.llm import byte_pairs, conversations, decontamination, html_text, language_id, language_model, license_scan, near_duplicates, quality, repeated_lines, sharding, token_alignment, word_runs
 from shelfwise.llm.common import read
 
 
@@ -93,3 +93,16 @@ def digest_word_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under an n-gram model learnt from six sevenths of them; the rest is marked ``held_out``."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = language_model.score_texts(read(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("trains")))
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE vocabulary and of a sentence-piece model meet in every document."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokenizers(read(spark, folder, "documents"), *paths)
