@@ -30,8 +30,10 @@ from pyspark.sql import types as T
 from shelfwise.llm.common import saved
 from shelfwise.llm.words import STEP, mixed, pieces, raw_bytes, word_hashes
 
-#: Bytes of text in a block, and n-gram occurrences for each range of hashes.
-BLOCK_BYTES, RANGE_WORDS = 4 << 20, 1 << 21
+#: Bytes of text in a block, words that are scored with one table of arcs, and n-gram occurrences for each range of hashes.
+BLOCK_BYTES, PART_WORDS, RANGE_WORDS = 6 << 20, 1 << 17, 1 << 21
+#: N-grams of several words are told apart by 56 bits of their hashes, which takes an eighth less to shuffle.
+LOW_BITS = np.uint64(0xFF)
 #: Stands for the end of a text.
 END = np.uint64(0x9FB21C651E98DF25)
 
@@ -80,7 +82,7 @@ class Block:
         for size in range(2, order + 1):
             rolled = np.append(np.uint64(0), mixed(rolled[:-1] * STEP + hashes[1:]))
             inside = np.flatnonzero(place >= size - 1)
-            keys, first, own = np.unique(rolled[inside], return_index=True, return_inverse=True)
+            keys, first, own = np.unique(rolled[inside] & ~LOW_BITS, return_index=True, return_inverse=True)
             at = np.full(n, -1)
             at[inside] = own
             found.append(Grams(keys, inside[first], at))
@@ -134,11 +136,12 @@ def corpus_counts(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
                     counts = np.bincount(grams.at[trains & (grams.at >= 0)], minlength=len(grams.keys))
                     cuts = [0, *np.searchsorted(grams.keys, bounds).tolist(), len(grams.keys)]
                     parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                    yield pa.RecordBatch.from_pydict({
-                        "size": [size] * len(parts), "range": [i for i, _, _ in parts], "block": [row["block"]] * len(parts),
-                        "keys": [packed(np.diff(grams.keys[a:b], prepend=np.uint64(0))) for _, a, b in parts],
-                        "counts": [packed(counts[a:b].astype(np.int64)) for _, a, b in parts],
-                    })
+                    if parts:
+                        yield pa.RecordBatch.from_pydict({
+                            "size": [size] * len(parts), "range": [i for i, _, _ in parts], "block": [row["block"]] * len(parts),
+                            "keys": [packed(np.diff(grams.keys[a:b], prepend=np.uint64(0))) for _, a, b in parts],
+                            "counts": [packed(counts[a:b].astype(np.int64)) for _, a, b in parts],
+                        })
 
     def answer(asked: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpacked(data, np.uint64), dtype=np.uint64) for data in asked["keys"].to_pylist()]
@@ -161,41 +164,46 @@ class Automaton:
         """``totals`` has the corpus-wide counts of the block's n-grams; ``n`` and ``distinct`` count all training words."""
         grams = block.grams(len(totals))
         offsets = np.cumsum([0] + [len(own.keys) for own in grams])
-        self.root, self.width = int(offsets[-1]), len(block.words)
-        #: From each state: the state without its first word, and the price of going there.
-        self.fails = np.full(self.root + 1, self.root)
-        self.prices = np.zeros(self.root + 1)
+        self.codes, self.root, self.width = block.codes, int(offsets[-1]), len(block.words)
+        #: For each place: the n-grams that end there, numbered through all lengths.
+        self.ending = [np.where(own.at < 0, -1, own.at + offset) for own, offset in zip(grams, offsets)]
         chance = (totals[0] + 1) / (n + distinct + 1)
-        weights, follow, arcs = [np.log10(chance)], [np.where(totals[0] > 0, np.arange(len(totals[0])), self.root)], [self.root * self.width + np.arange(self.width)]
-        held = [np.arange(offsets[1])]
+        #: Of the arc that each n-gram is: the state from which it reads the last word, its weight and the state behind it.
+        sources, weights = [np.full(len(totals[0]), self.root)], [np.log10(chance)]
+        targets = [np.where((totals[0] > 0) & (len(totals) > 1), np.arange(len(totals[0])), self.root)]
+        #: Of each state: the state without its first word, and the price of going there.
+        fails, prices = [np.full(len(totals[0]), self.root)], []
         for size in range(1, len(grams)):
-            shorter, own = grams[size - 1], grams[size]
-            before, suffix = shorter.at[own.first - 1], shorter.at[own.first]
+            own = grams[size]
+            before, suffix = grams[size - 1].at[own.first - 1], grams[size - 1].at[own.first]
             chance = (totals[size] + prior * chance[suffix]) / (totals[size - 1][before] + prior)
-            known = np.flatnonzero(totals[size])
-            last = size == len(grams) - 1
-            held.append(known + offsets[size])
-            weights.append(np.log10(chance[known]))
-            follow.append((suffix[known] + offsets[size - 1]) if last else held[-1])
-            arcs.append((before[known] + offsets[size - 1]) * self.width + block.codes[own.first[known]])
-            self.prices[offsets[size - 1] : offsets[size]] = np.log10(prior / (totals[size - 1] + prior))
-            if size > 1:
-                self.fails[offsets[size - 1] : offsets[size]] = grams[size - 2].at[shorter.first] + offsets[size - 2]
-        self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(sum(map(len, arcs)))))
-        self.weights, self.follow = np.concatenate(weights).tolist(), np.concatenate(follow).tolist()
-        self.fails, self.prices = self.fails.tolist(), self.prices.tolist()
-
-    def score(self, codes: list[int]) -> float:
-        """The base-10 logarithm of a text's probability."""
-        arcs, weights, follow, fails, prices, width = self.arcs, self.weights, self.follow, self.fails, self.prices, self.width
-        state, total = self.root, 0.0
-        for code in codes:
-            while (arc := arcs.get(state * width + code)) is None:
-                total += prices[state]
-                state = fails[state]
-            total += weights[arc]
-            state = follow[arc]
-        return total
+            weights.append(np.log10(chance))
+            sources.append(np.where(totals[size] > 0, before + offsets[size - 1], -1))  # no arc if the training texts lack it
+            fails.append(suffix + offsets[size - 1])
+            targets.append(np.arange(offsets[size], offsets[size + 1]) if size < len(grams) - 1 else fails[-1])
+            prices.append(np.log10(prior / (totals[size - 1] + prior)))
+        last = np.concatenate([own.first for own in grams])
+        self.sources, self.labels = np.concatenate(sources), block.codes[last]
+        self.weights, self.targets, self.fails, self.prices = (np.concatenate(own) for own in (weights, targets, fails, [*prices, []]))
+
+    def score(self, begins: list[int], ends: list[int]) -> list[float]:
+        """The base-10 logarithms of the probabilities of consecutive texts, given by their places."""
+        near = np.unique(np.concatenate([own[begins[0] : ends[-1]] for own in self.ending]))
+        near = near[near >= 0]
+        near = near[self.sources[near] >= 0]
+        arcs = dict(zip((self.sources[near] * self.width + self.labels[near]).tolist(), near.tolist()))
+        weights, targets, fails, prices = map(memoryview, (self.weights, self.targets, self.fails, self.prices))
+        scores = []
+        for begin, end in zip(begins, ends):
+            state, total = self.root, 0.0
+            for code in self.codes[begin:end].tolist():
+                while (arc := arcs.get(state * self.width + code)) is None:
+                    total += prices[state]
+                    state = fails[state]
+                total += weights[arc]
+                state = targets[arc]
+            scores.append(total)
+        return scores
 
 
 def score_texts(docs: DataFrame, order: int = 3, prior: float = 64.0) -> DataFrame:
@@ -227,8 +235,9 @@ def score_texts(docs: DataFrame, order: int = 3, prior: float = 64.0) -> DataFra
         totals = [np.concatenate([np.empty(0, np.int64), *own]) for own in parts]
         automaton = Automaton(block, totals, trained, distinct, prior)
         begins = np.append(0, block.ends[:-1])
-        seen, codes = totals[0][block.codes], block.codes.tolist()
-        scores = [automaton.score(codes[a:b]) for a, b in zip(begins.tolist(), block.ends.tolist())]
+        seen, scores = totals[0][block.codes], []
+        for first, end in pieces(np.append(0, block.ends), PART_WORDS):
+            scores += automaton.score(begins[first:end].tolist(), block.ends[first:end].tolist())
         return pa.table({
             "doc_id": block_rows["doc_ids"].combine_chunks().flatten(), "trains": row["trains"], "n_tokens": np.diff(block.ends, prepend=0),
             "n_known": np.add.reduceat((seen > 0).astype(np.int64), begins), "train_tokens": np.full(len(begins), trained),
