@@ -36,7 +36,6 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +61,9 @@ from shelfwise.sources.snapshots import (
     as_date, as_timestamp, dimension_snapshot, extracted_before, first_sent, read_table, sales_source,
 )
 
+#: Raised by hand when runs are computed or stored in another way, so that all loads start anew.
+STORED_FORMAT = 1
+
 SOURCE_NAMES = tuple(d.source for d in DIMENSIONS) + ("purchases",)
 
 # Dimension hierarchies, parents first; no table belongs to two chains.
@@ -198,8 +200,16 @@ class Warehouse:
     def _complete(self, path: str) -> bool:
         return path_exists(self.spark, f"{path}/_SUCCESS")
 
-    def is_done(self, run_date) -> bool:
-        return path_exists(self.spark, self.run_path(run_date, "DONE"))
+    def _before(self, run_date) -> list[dt.date]:
+        return [d for d in self.runs() if d < as_date(run_date)]
+
+    def _finished(self, run_date, what: str) -> bool:
+        """Whether ``what`` was finished on top of the very runs that now precede ``run_date``."""
+        mark = self.run_path(run_date, what)
+        return path_exists(self.spark, mark) and read_text(self.spark, mark).strip() == self._history(run_date)
+
+    def _history(self, run_date) -> str:
+        return ",".join(["after", *map(str, self._before(run_date))])
 
     # -- readers ---------------------------------------------------------
     def _empty_dim(self, spec: DimensionSpec) -> DataFrame:
@@ -269,8 +279,8 @@ class Warehouse:
                 parent_spec = DIMENSIONS_BY_NAME[spec.parent] if spec.parent else None
                 parent = new[spec.parent] if spec.parent else None
                 resolved = resolve_snapshot(snaps[spec.source], spec, parent, parent_spec)
-                path = self.dim_path(d, spec.name)
-                if not self._complete(path):
+                path, mark = self.dim_path(d, spec.name), f"{spec.name}-DONE"
+                if not self._finished(d, mark):
                     current = prev[spec.name]
                     if parent is not None:
                         current = rekey_children(current, spec, parent, parent_spec)
@@ -278,6 +288,7 @@ class Warehouse:
                     sync = sync_type1 if spec.policy == TYPE1 else sync_type2
                     nxt = sync(current, resolved, spec, as_of, start, parent, parent_spec)
                     nxt.write.mode("overwrite").parquet(path)
+                    write_text(spark, self.run_path(d, mark), self._history(d))
                 new[spec.name] = self.dimension(d, spec.name)
                 held.append(resolved.filter(F.col(HELD)).select(
                     F.lit(spec.name).alias("table_name"), F.col(spec.id).alias("id_value"),
@@ -323,7 +334,7 @@ class Warehouse:
             tasks += self._publish_tasks(d, previous, new)
             tasks.append(lambda: self._refresh_aggregate(d, previous, new))
         in_parallel(*tasks)
-        write_text(spark, self.run_path(d, "DONE"), as_of.isoformat())
+        write_text(spark, self.run_path(d, "DONE"), self._history(d))
 
     def _window_sales(self, sources: Sources, d: dt.date, previous) -> DataFrame:
         """The sales this run tries to load, before removing ids the fact holds.
@@ -408,22 +419,28 @@ class Warehouse:
 
     # -- a sequence of runs ---------------------------------------------
     def replay(self, sources: Sources, run_dates=None, publish: bool = True) -> "Warehouse":
-        """Run every snapshot date in ascending order, skipping runs already finished."""
+        """Run every snapshot date in ascending order, skipping runs already finished.
+
+        A run builds on all runs before it.  If a snapshot arrives after a later one
+        was loaded, its run is made first, and then all later ones anew: the sales
+        that they hold may now belong to it.  Until the call ends, the later runs
+        that it has not reached yet still show their former state.
+        """
         self._run_missing(sources, run_dates, publish)
         return self
 
     def load_arrived(self, sources: Sources) -> DataFrame:
-        """Run the snapshot dates not loaded yet; what each of these runs did, per table."""
+        """Run the snapshot dates not loaded yet, and later ones anew; what each of these runs did, per table."""
         made = self._run_missing(sources, None, True)
         return self.report(made) if made else self.spark.createDataFrame([], REPORT_SCHEMA)
 
     def _run_missing(self, sources: Sources, run_dates, publish: bool) -> list[dt.date]:
-        previous, made = None, []
+        made = []
         for d in sorted(as_date(x) for x in (sources.dates() if run_dates is None else run_dates)):
-            if not self.is_done(d):
-                self.load(sources, d, previous, publish=publish)
+            if not self._finished(d, "DONE"):
+                self.reused.pop(d, None)  # another load's run stays as it is
+                self.load(sources, d, max(self._before(d), default=None), publish=publish)
                 made.append(d)
-            previous = d
         return made
 
     def reloaded_from(self, sources: Sources, first, root: str) -> "Warehouse":
@@ -435,16 +452,6 @@ class Warehouse:
         return Warehouse(self.spark, root, kept).replay(sources)
 
 
-@functools.lru_cache(maxsize=1)
-def _code_version() -> str:
-    """Identity of this library's code, read once per process."""
-    h = hashlib.sha256()
-    pkg = Path(__file__).resolve().parent.parent
-    for p in sorted(pkg.rglob("*.py")):
-        h.update(p.read_bytes())
-    return h.hexdigest()[:16]
-
-
 def _files_digest(spark: SparkSession, base_dir: str) -> str:
     """Identity of the extracts' files: path, size and modification time of each."""
     jvm = spark.sparkContext._jvm
@@ -472,7 +479,7 @@ def warehouse_for(spark: SparkSession, base_dir: str, upto=None, root: str | Non
     sources = Sources.read(spark, base_dir)
     if root is not None:
         return Warehouse(spark, root).replay(sources, [d for d in sources.dates() if upto is None or d <= as_date(upto)])
-    home = f"{state_root(spark)}/warehouse-{_code_version()}"
+    home = f"{state_root(spark)}/warehouse-{STORED_FORMAT}"
     build = f"{home}/build-{uuid.uuid4().hex[:12]}"
     known = f"{home}/extracts/{_files_digest(spark, base_dir)}-{upto or 'all'}"
     if path_exists(spark, known):

@@ -68,3 +68,23 @@ def test_a_half_written_run_is_completed_without_duplicates(spark, scratch, laye
     wh.replay(src, [first, second])
     expected = warehouse_for(spark, data_dir("sf0.001")).fact(upto=second)
     assert rows(wh.fact()) == rows(wh.target_fact()) == rows(expected)
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_a_late_snapshot_repeats_no_sale(spark, scratch, shared):
+    src = Sources.read(spark, data_dir("sf0.001"))
+    first, second, third = src.dates()[:3]
+    wh = Warehouse(spark, f"{scratch}/late").replay(src, [first, third])
+    early = rows(wh.fact())
+    if shared:  # a further warehouse takes over the finished runs of the first one
+        wh = Warehouse(spark, f"{scratch}/other", {d: f"{scratch}/late" for d in (first, third)})
+    wh.replay(src, [first, second, third])
+    full = warehouse_for(spark, data_dir("sf0.001"))
+    for spec in DIMENSIONS:
+        assert rows(wh.dimension(third, spec.name)) == rows(full.dimension(third, spec.name))
+    assert rows(wh.fact()) == rows(full.fact(upto=third)) == rows(wh.target_fact())
+    assert rows(wh.aggregate(third)) == rows(full.aggregate(third))
+    assert wh.fact().groupBy("sls_id").count().filter("count > 1").count() == 0
+    assert wh._run_missing(src, [first, second, third], True) == []
+    if shared:
+        assert rows(Warehouse(spark, f"{scratch}/late").fact()) == early
