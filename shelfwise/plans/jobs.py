@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.model import (
@@ -27,6 +27,7 @@ from shelfwise.operators.facts import append_facts as append_sales
 from shelfwise.operators.facts import unmatched_rows as unmatched_sales
 from shelfwise.operators.hierarchy import key_remap as remap_keys
 from shelfwise.operators.hierarchy import rekey_children as rekey
+from shelfwise.operators.history import facts_with_version
 from shelfwise.operators.keys import latest_keys, max_key
 from shelfwise.operators.publish import publish_new_rows as publish_insert
 from shelfwise.operators.publish import publish_upsert as publish_merge
@@ -34,6 +35,7 @@ from shelfwise.functions.scalars import any_differs, changed_columns, equals_ign
 from shelfwise.plans import reports
 from shelfwise.plans.warehouse import Sources, Warehouse, warehouse_for
 from shelfwise.session import new_work_dir, write_and_read
+from shelfwise.sources.layers import create_layers, fill_calendars, layer_table, layer_tables
 from shelfwise.sources.snapshots import (
     as_date, as_timestamp, dimension_snapshot, extracted_before, read_table, sales_source, snapshot_rows,
 )
@@ -592,3 +594,44 @@ def customer_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("row_insrt_tms").alias("valid_from"),
         F.when(F.col("open_close_cd") == "N", F.col("row_updt_tms")).alias("valid_to"),
         (F.col("open_close_cd") == "Y").alias("is_current"))
+
+
+def sales_with_customer_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each loaded sale with the customer version in effect when it happened.
+
+    The number of sales whose customer had no version yet is observed as
+    ``sales_before_customer`` while the rows are computed.
+    """
+    wh = warehouse_for(spark, base_dir)
+    sales = wh.fact().select("sls_id", "transaction_time", "qty", "amt", CUSTOMER.key)
+    found = facts_with_version(sales, wh.dimension(wh.last_run, "customer"), CUSTOMER,
+                               counted=Observation("sales_before_customer"))
+    return found.select("sls_id", "transaction_time", "qty", "amt", "version_state", "customer_id", "version_ky",
+                        *CUSTOMER.attribute_columns, "valid_from", "valid_to")
+
+
+def create_warehouse_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An empty warehouse with filled calendars: its tables, their columns and rows."""
+    root = new_work_dir(spark, "warehouse")
+    name = root.rsplit("/", 1)[-1].replace("-", "_")
+    create_layers(spark, root, name)
+    fill_calendars(spark, name, _purchases(spark, base_dir), as_timestamp(LAST))
+    counts = []
+    for layer, tables in layer_tables().items():
+        for table, schema in tables.items():
+            rows = spark.table(layer_table(name, layer, table))
+            counts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
+                F.lit(",".join(rows.columns).lower()).alias("column_names"), "rows"))
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def reconcile_source_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month by month, the edits that the fact ignores and the sales that it lacks."""
+    return reports.source_against_fact(read_table(spark, base_dir, "purchases"), warehouse_for(spark, base_dir).fact())
+
+
+def category_sales_restated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales per category, as classified when sold and as classified now."""
+    return reports.category_sales_restated(*(
+        read_table(spark, base_dir, name) for name in ("purchases", "products", "subcategories", "categories")))

@@ -8,12 +8,14 @@ snapshot of that date.  Each one is a few joins and a partial aggregation.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.scalars import any_differs, year_month_key
-from shelfwise.model import DIMENSIONS, SNAPSHOT_DATES, DimensionSpec
+from shelfwise.model import DIMENSIONS, SALES_SOURCE_COLUMNS, SNAPSHOT_DATES, DimensionSpec
 from shelfwise.sources.snapshots import (
     as_date, extracted_before, first_sent, sales_source, snapshot_rows,
 )
@@ -370,6 +372,74 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_amt")
 
 
+def category_sales_restated(purchases: DataFrame, products: DataFrame, subcategories: DataFrame,
+                            categories: DataFrame) -> DataFrame:
+    """Monthly sales per category as classified when sold, and as classified in the last snapshot.
+
+    A sale takes all links product -> subcategory -> category from one snapshot: the
+    latest one by its day, or the earliest of all.  A broken link gives a NULL category.
+    Sales are summed per product first, so each product's history is looked up once
+    for each of its months, and both classifications come from the same sums.
+    """
+    dates = sorted(r[0] for r in categories.select("snapshot_date").distinct().collect())
+    sub = subcategories.select("snapshot_date", F.col("id").alias("subcategory_id"), "category_id")
+    cat = categories.select("snapshot_date", F.col("id").alias("category_id"), F.lit(True).alias("_known"))
+    links = products.join(sub, ["snapshot_date", "subcategory_id"], "left").join(cat, ["snapshot_date", "category_id"], "left")
+    category = F.when(F.col("_known"), F.col("category_id")).alias("category_id")
+    history = links.groupBy(F.col("id").alias("product_id")).agg(F.collect_set(F.struct("snapshot_date", category)).alias("_links"))
+
+    day = F.col("transaction_time").cast("date")
+    held = F.array(*[F.lit(d) for d in dates])
+    sold_on = F.coalesce(F.array_max(F.filter(held, lambda d: d <= day)), F.lit(dates[0]))
+    sums = final_sales(purchases, dates[-1]).filter(day.isNotNull()) \
+        .groupBy("product_id", sold_on.alias("_sold_on"), year_month_key("transaction_time").alias("month_ky")) \
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.coalesce("amount", F.lit(0))).cast(MONEY).alias("_amt"))
+
+    def category_on(date) -> F.Column:
+        return F.get(F.filter("_links", lambda link: link["snapshot_date"] == date), F.lit(0))["category_id"]
+
+    none, nothing = F.lit(0).cast("long"), F.lit(0).cast(MONEY)
+    sides = F.array(
+        F.struct(category_on(F.col("_sold_on")).alias("category_id"), F.col("_n").alias("sold_sales"), F.col("_amt").alias("sold_amt"),
+                 none.alias("now_sales"), nothing.alias("now_amt")),
+        F.struct(category_on(F.lit(dates[-1])).alias("category_id"), none.alias("sold_sales"), nothing.alias("sold_amt"),
+                 F.col("_n").alias("now_sales"), F.col("_amt").alias("now_amt")))
+    both = sums.join(history, "product_id", "left").select("month_ky", F.inline(sides))
+    return both.groupBy("category_id", "month_ky").agg(
+        F.sum("sold_sales").alias("sold_sales"), _sum_money("sold_amt").alias("sold_amt"),
+        F.sum("now_sales").alias("now_sales"), _sum_money("now_amt").alias("now_amt"))
+
+
+def source_against_fact(purchases: DataFrame, fact: DataFrame) -> DataFrame:
+    """Month by month, why the source's sales differ from the loaded ones.
+
+    The source counts with each sale's latest form, the warehouse with the form it
+    loaded.  ``edited`` sales were changed at the source after loading; ``held_back``
+    ones are not in the fact.  Both sides are brought together by one aggregation over
+    the sale ids instead of a join.
+    """
+    values = [c for c in SALES_SOURCE_COLUMNS if c != "id"]
+    latest_first = -(F.col("extracted_at") - F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    source = F.struct(latest_first.alias("_order"), *values)
+    loaded = F.struct(F.col("qty").alias("quantity"), F.col("amt").alias("amount"), F.col("dscnt").alias("discount"))
+    rows = purchases.select("id", source.alias("source")).unionByName(
+        fact.select(F.col("sls_id").alias("id"), loaded.alias("loaded")), allowMissingColumns=True)
+    sales = rows.groupBy("id").agg(F.min("source").alias("source"), F.min("loaded").alias("loaded")).filter("source IS NOT NULL")
+    held = F.col("loaded").isNotNull()
+    edited = functools.reduce(operator.or_, [
+        ~F.col(f"source.{c}").eqNullSafe(F.col(f"loaded.{c}")) for c in ("quantity", "amount", "discount")])
+    source_amt, loaded_amt = (F.coalesce(f"{side}.amount", F.lit(0)) for side in ("source", "loaded"))
+
+    def total(amount: F.Column, where: F.Column) -> F.Column:
+        return F.sum(F.when(where, amount).otherwise(0)).cast(MONEY)
+
+    return sales.groupBy(year_month_key("source.transaction_time").alias("month_ky")).agg(
+        F.count(F.lit(1)).alias("source_sales"), total(source_amt, F.lit(True)).alias("source_amt"),
+        F.count_if(held).alias("loaded_sales"), total(loaded_amt, held).alias("loaded_amt"),
+        F.count_if(held & edited).alias("edited_sales"), total(source_amt - loaded_amt, held).alias("edited_amt"),
+        F.count_if(~held).alias("held_back_sales"), total(source_amt, ~held).alias("held_back_amt"))
+
+
 def version_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Dimension versions found in only one of two states, whatever their surrogate ``key``:
     ``removed`` if only in ``before``, ``added`` if only in ``after``."""

@@ -16,7 +16,7 @@ from shelfwise.operators.relational import (
     stamp_audit, update_where,
 )
 from shelfwise.sources.csv_files import csv_export, csv_ingest, pair_folders
-from shelfwise.sources.layers import create_layers, layer_tables
+from shelfwise.sources.layers import create_layers, fill_calendars, layer_tables
 
 T1 = dt.datetime(2024, 1, 1)
 
@@ -71,10 +71,13 @@ def test_calendar_two_years(spark):
 
 
 def test_create_layers_keeps_existing_tables(spark, scratch):
-    first = create_layers(spark, scratch)
+    first = create_layers(spark, scratch, "shop")
     assert set(first) == {"staging", "working", "target"}
     assert len(sum(first.values(), [])) == sum(len(t) for t in layer_tables().values())
-    again = create_layers(spark, scratch)
+    fill_calendars(spark, "shop", spark.createDataFrame([(dt.datetime(2020, 5, 1),), (None,)], "transaction_time timestamp_ntz"), T1)
+    spark.sql("DROP TABLE shop_working.day")  # as in a session that doesn't know the table yet
+    again = create_layers(spark, scratch, "shop")
+    assert spark.table("shop_working.day").count() == spark.table("shop_target.day").count() == 366
     assert sum(again.values(), []) == []
     assert "monthly_sales" in layer_tables()["working"] and "monthly_sales" not in layer_tables()["target"]
 

@@ -25,6 +25,7 @@ JOBS = [
     "snapshot_diff", "dimension_change_log", "snapshot_at_date", "row_fingerprint", "ordered_string_agg",
     "match_ignore_case", "calendar_day", "check_primary_key", "check_foreign_key", "check_not_null",
     "check_value_fits", "audit_snapshot", "fact_partition_summary", "customer_history_intervals",
+    "sales_with_customer_version", "create_warehouse_layers", "reconcile_source_to_warehouse", "category_sales_restated",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
