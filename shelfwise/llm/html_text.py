@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -33,7 +35,15 @@ BLOCKS = frozenset(
 #: Elements that an opening tag ends: a paragraph ends at the next block, an item at the next item.
 ENDS_PARAGRAPH = BLOCKS - {"html", "body"}
 ENDS_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Blocks that stop the search for an element which a new tag ends.
+FENCES = BLOCKS - {"p", *ENDS_LIKE}
+#: A comment, a declaration or a tag.  Only a quote right behind an equals sign opens a quoted value, and
+#: what never ends reaches to the end of the page, so that no part of a page is read twice.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|</?([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+)|[^>=]++)*+)(?:>|\Z)", re.S)
+#: Elements that hold no elements but plain text, up to their end tag.
+RAW = frozenset("script style noscript template textarea title iframe svg".split())
 ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 SPACE = re.compile(r"\s+")
 #: Kinds of elements, and parts of attribute words, that the trees see one by one.
@@ -50,13 +60,12 @@ CUES = [
 CUT_COST = 6.0
 
 
-@dataclass
+@dataclass(slots=True)
 class Node:
     """An element with its children; texts stand among them."""
 
     tag: str
-    cues: list[bool]
-    parent: Node | None
+    cues: tuple[bool, ...]
     children: list[Node | str] = field(default_factory=list)
 
 
@@ -67,45 +76,66 @@ def cues_of(attributes: str) -> tuple[bool, ...]:
     return tuple(any(word == cue or (len(cue) > 3 and word.startswith(cue)) for word in words for cue in group) for group in CUES)
 
 
+class OpenElements:
+    """The elements around the current place, outermost first, with the places of each kind among them."""
+
+    def __init__(self, top: Node) -> None:
+        self.nodes, self.places, self.fences = [top], defaultdict(list), [0]
+
+    def open(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.nodes))
+        if node.tag in FENCES:
+            self.fences.append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close_from(self, place: int) -> None:
+        while len(self.nodes) > place:
+            tag = self.nodes.pop().tag
+            self.places[tag].pop()
+            if tag in FENCES:
+                self.fences.pop()
+
+    def end(self, tag: str) -> None:
+        """An end tag closes the nearest element of its kind; only those of table parts reach out of a cell."""
+        if places := self.places[tag]:
+            cell = max((self.places[kind][-1] for kind in ("td", "th") if self.places[kind]), default=0)
+            if places[-1] >= cell or tag not in BLOCKS or tag in ("table", "tr"):
+                self.close_from(places[-1])
+
+    def make_room(self, tag: str) -> None:
+        """Closes the paragraph or item that a new element ends."""
+        ended = (*ENDS_LIKE.get(tag, ()), *(["p"] if tag in ENDS_PARAGRAPH else []))
+        found = [places[i] for kind in ended if (places := self.places[kind]) and (i := bisect(places, self.fences[-1])) < len(places)]
+        if found:
+            self.close_from(min(found))
+
+
 def parse(source: str) -> Node:
-    """The elements of a page; wrong or missing end tags are taken as browsers take them."""
-    top = node = Node("html", [False] * len(CUES), None)
-    place = 0
-    for token in TOKEN.finditer(source):
-        if token.start() < place:
-            continue
+    """The elements of a page; wrong or missing end tags are taken much as browsers take them.
+
+    The page is read once from start to end, in a time that grows with its length only.
+    """
+    top = Node("html", (False,) * len(CUES))
+    around, place = OpenElements(top), 0
+    while token := TOKEN.search(source, place):
         if token.start() > place:
-            node.children.append(html.unescape(source[place : token.start()]))
+            around.nodes[-1].children.append(html.unescape(source[place : token.start()]))
         place, tag = token.end(), (token[1] or "").lower()
-        if not tag:
+        if not tag or tag in ("html", "body"):
             continue
         if source[token.start() + 1] == "/":
-            above = node
-            while above is not None and above.tag != tag:
-                above = above.parent if tag not in BLOCKS or above.tag not in ("td", "th", "body") or tag in ("table", "tr", "body", "html") else None
-            if above is not None and above.parent is not None:
-                node = above.parent
-            continue
-        if tag in ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"):
+            around.end(tag)
+        elif tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, place)
             place = end.end() if end else len(source)
-            continue
-        if tag in ("html", "body"):
-            continue
-        above = node
-        while above is not top and above.tag not in BLOCKS - {"p", *ENDS_LIKE}:
-            above = above.parent
-        inner = node
-        while inner is not above:
-            if (inner.tag == "p" and tag in ENDS_PARAGRAPH) or inner.tag in ENDS_LIKE.get(tag, ()):
-                node = inner.parent
-            inner = inner.parent
-        new = Node(tag, list(cues_of(token[2])), node)
-        node.children.append(new)
-        if tag not in VOID and not token[2].endswith("/"):
-            node = new
+        else:
+            around.make_room(tag)
+            node = Node(tag, cues_of(token[2]))
+            around.nodes[-1].children.append(node)
+            if tag not in VOID and not token[2].endswith("/"):
+                around.open(node)
     if place < len(source):
-        node.children.append(html.unescape(source[place:]))
+        around.nodes[-1].children.append(html.unescape(source[place:]))
     return top
 
 
