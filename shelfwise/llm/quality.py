@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs are learnt with a bound on false rejection.
 
-A rule rejects a document if one of its measures is over a cutoff.  The cutoffs
-are chosen on labelled documents, for each language on its own.  A cutoff is
-eligible only if an exact binomial test shows that it rejects fewer than a given
-share of good documents.  The cutoffs of one measure are tested from the highest
-down, to the first that fails, so that the test's level is divided only among the
-measures and languages, and all choices hold together.
+A rule looks at one measure or at all of them, and rejects a document if a measure is
+over its cutoff.  The rule and its cutoffs are chosen on labelled documents, for each
+language on its own.  They are eligible only if an exact binomial test shows that the
+whole rule rejects fewer than a given share of good documents.  The cutoffs of a rule
+are tested together from the highest down, to the first that fails, so that the test's
+level is divided only among the rules and languages, and all choices hold together.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import SPACES, let, saved
 
-#: Measures that rules look at, and the cutoffs that are tried for each.
+#: Measures that rules look at, and the cutoffs that are tried for each, as many for one as for another.
 CUTOFFS = {
     "symbol_share": [0.02, 0.04, 0.06, 0.08, 0.1, 0.15, 0.2, 0.3],
     "capital_share": [0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8],
     "repeat_share": [0.02, 0.04, 0.06, 0.08, 0.1, 0.12, 0.15, 0.18],
     "duplicate_line_share": [0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7],
 }
+LEVELS = len(CUTOFFS["symbol_share"])
+#: The rule that looks at every measure.
+ALL = "all"
 #: What the loss of one good document weighs against one bad document that is kept.
 GOOD_WEIGHT = 20
 WINDOW = 5
@@ -103,50 +106,55 @@ def chance_of_so_few(rejected: Column, good: Column, risk: float) -> Column:
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.02, level: float = 0.05) -> DataFrame:
-    """One row per language with the chosen cutoff of each measure, NULL where none is eligible.
+    """One row per language with the cutoffs of the chosen rule, NULL for measures that it doesn't look at.
 
-    With a probability of at least 1 - ``level``, every cutoff rejects less than
-    ``risk`` of the good documents of its language.  Among the eligible cutoffs
-    the one that rejects most bad documents wins, where a good document weighs as
-    much as ``GOOD_WEIGHT`` bad ones; of equals, the highest.  A document that is
+    With a probability of at least 1 - ``level``, the cutoffs of every language together
+    reject less than ``risk`` of its good documents.  Among the eligible rules and
+    cutoffs those win that reject most bad documents, where a good document weighs as
+    much as ``GOOD_WEIGHT`` bad ones; of equals, the highest cutoffs.  A document that is
     labelled both good and bad counts as good.
 
-    A language with so few good documents that no cutoff could pass is not tested
+    A language with so few good documents that no rule could pass is not tested
     and takes no part of the level.  That depends on their number alone, not on
     what the cutoffs reject, so the bound holds.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
 
-    def passed(name: str) -> Column:
-        """How many of the measure's cutoffs the document is over."""
+    def over(name: str) -> Column:
+        """How many of the measure's cutoffs the document is over; if k, the first k of them reject it."""
         return F.size(F.filter(F.array(*map(F.lit, CUTOFFS[name])), lambda cutoff: cutoff < F.col(name)))
 
-    rules = [F.struct(F.lit(name).alias("rule"), passed(name).alias("over")) for name in CUTOFFS]
+    passed = {name: over(name) for name in CUTOFFS}
+    passed[ALL] = F.greatest(*passed.values())
+    rules = [F.struct(F.lit(name).alias("rule"), count.alias("over")) for name, count in passed.items()]
     seen = measured.where("not base_failed").join(known, "doc_id").select("lang", "quality", F.explode(F.array(*rules)).alias("r"))
     counts = seen.groupBy("lang", "r.rule", "r.over").agg(
         F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")
     )
-    # A value that is over k of the cutoffs is rejected by the first k of them.
     cells = counts.groupBy("lang", "rule").agg(F.collect_list(F.struct("over", "good", "bad")).alias("cells"), F.sum("good").alias("n_good"))
-    tried = F.create_map(*[x for name, values in CUTOFFS.items() for x in (F.lit(name), F.array(*map(F.lit, values)))])
 
     def total(kind: str) -> Column:
         return F.aggregate("cells", F.lit(0).cast("long"), lambda n, c: n + c[kind]).alias(kind)
 
-    # A few rows for each language: its measures, and those of languages with at least as many good documents.
+    # A few rows for each language: its rules, and those of languages with at least as many good documents.
     cells = cells.withColumn("tests", F.count("*").over(Window.partitionBy(F.lit(0)).orderBy(F.desc("n_good"))))
     can_pass = chance_of_so_few(F.lit(0).cast("long"), F.col("n_good"), risk) <= level / F.col("tests")
     cells = cells.withColumn("all_tests", F.max(F.when(can_pass, F.col("tests"))).over(Window.partitionBy(F.lit(0)))).where("tests <= all_tests")
 
-    choices = cells.select("lang", "rule", "n_good", "all_tests", "cells", F.posexplode(F.element_at(tried, F.col("rule"))).alias("place", "cutoff"))
+    choices = cells.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
     choices = choices.withColumn("cells", F.filter("cells", lambda c: c["over"] > F.col("place"))).select(
-        "lang", "rule", "n_good", "all_tests", "cutoff", total("good"), total("bad")
+        "lang", "rule", "n_good", "all_tests", "place", total("good"), total("bad")
     )
-    # A lower cutoff rejects no fewer good documents, so whatever passes here comes before the first failure.
+    # Lower cutoffs reject no fewer good documents, so whatever passes here comes before the first failure.
     eligible = choices.where(chance_of_so_few(F.col("good"), F.col("n_good"), risk) <= level / F.col("all_tests"))
-    gain = F.struct((F.col("bad") - GOOD_WEIGHT * F.col("good")).alias("gain"), "cutoff")
-    best = eligible.groupBy("lang", "rule").agg(F.max(gain).alias("best")).where("best.gain > 0")
-    return best.groupBy("lang").agg(*[F.max(F.when(F.col("rule") == name, F.col("best.cutoff"))).alias(f"{name}_cutoff") for name in CUTOFFS])
+    gain = F.struct((F.col("bad") - GOOD_WEIGHT * F.col("good")).alias("gain"), "place", "rule")
+    best = eligible.groupBy("lang").agg(F.max(gain).alias("best")).where("best.gain > 0")
+
+    def cutoff(name: str) -> Column:
+        chosen = F.get(F.array(*map(F.lit, CUTOFFS[name])), F.col("best.place"))
+        return F.when(F.col("best.rule").isin(name, ALL), chosen).alias(f"{name}_cutoff")
+
+    return best.select("lang", *map(cutoff, CUTOFFS))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
