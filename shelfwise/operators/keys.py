@@ -6,9 +6,11 @@ each in id order.  The numbering never depends on partitioning, so a rerun of
 the same run gives the same keys.
 
 A global ``row_number()`` would pull every row into one task.  Instead the
-ids are cut into fixed-width ranges ("buckets"): the few per-bucket counts give
-each bucket its starting offset, and rows are numbered inside their own
-bucket.  With unique ids a bucket never holds more than ``BUCKET_WIDTH`` rows.
+ids are cut into fixed-width ranges ("buckets"), and these into wider groups.  The
+counts give each group, and each bucket in its group, a starting offset, and rows are
+numbered inside their own bucket.  Unique 64-bit ids, however sparse, fill at most
+``BUCKET_WIDTH`` rows of a bucket, as many buckets of a group, and twice as many groups,
+so no task ever has to see one row for every id.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.model import DimensionSpec
 
-BUCKET_WIDTH = 1 << 20
+BUCKET_WIDTH = 1 << 21
 
 
 def max_key(dim: DataFrame, key: str) -> int:
@@ -27,6 +29,11 @@ def max_key(dim: DataFrame, key: str) -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
+def _before(order) -> Column:
+    """The sum of all earlier counts."""
+    return F.coalesce(F.sum("_kn").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def assign_surrogate_keys(
     rows: DataFrame,
     id_col: str,
@@ -47,12 +54,13 @@ def assign_surrogate_keys(
     flag = F.coalesce(F.col(version_flag).cast("int"), F.lit(0)) if version_flag else F.lit(0)
     bucketed = rows.withColumn("_kflag", flag).withColumn(
         "_kbkt", F.floor(F.col(id_col) / F.lit(bucket_width)).cast("long"))
-    # One row per non-empty bucket: a table bounded by rows / 1 and by the
-    # id range / bucket width, numbered in one small task.
-    counts = bucketed.groupBy("_kflag", "_kbkt").agg(F.count(F.lit(1)).alias("_kn"))
-    running = Window.orderBy("_kflag", "_kbkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_kflag", "_kbkt", F.coalesce(F.sum("_kn").over(running), F.lit(0)).alias("_koff"))
+    counts = bucketed.groupBy("_kflag", "_kbkt").agg(F.count(F.lit(1)).alias("_kn")).withColumn(
+        "_kgrp", F.floor(F.col("_kbkt") / F.lit(bucket_width)).cast("long"))
+    groups = counts.groupBy("_kflag", "_kgrp").agg(F.sum("_kn").alias("_kn"))
+    group_offsets = groups.select("_kflag", "_kgrp", _before(Window.orderBy("_kflag", "_kgrp")).alias("_kbase"))
+    in_group = _before(Window.partitionBy("_kflag", "_kgrp").orderBy("_kbkt"))
+    offsets = counts.select("_kflag", "_kgrp", "_kbkt", in_group.alias("_koff")).join(
+        group_offsets, ["_kflag", "_kgrp"]).select("_kflag", "_kbkt", (F.col("_kbase") + F.col("_koff")).alias("_koff"))
     within = Window.partitionBy("_kflag", "_kbkt").orderBy(id_col)
     return (
         bucketed.join(offsets, ["_kflag", "_kbkt"], "inner")

@@ -54,8 +54,9 @@ from shelfwise.operators.dimensions import HELD, resolve_snapshot, sync_type1, s
 from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatched_rows
 from shelfwise.operators.hierarchy import rekey_children
 from shelfwise.operators.publish import publish_upsert
+from shelfwise.operators.relational import update_where
 from shelfwise.session import (
-    create_text, empty_frame, finished_tables, path_exists, read_text, state_root, write_and_read, write_text,
+    create_text, empty_frame, finished_tables, new_work_dir, path_exists, read_text, state_root, write_and_read, write_text,
 )
 from shelfwise.sources.snapshots import (
     as_date, as_timestamp, dimension_snapshot, extracted_before, first_sent, read_table, sales_source,
@@ -452,6 +453,37 @@ class Warehouse:
         return Warehouse(self.spark, root, kept).replay(sources)
 
 
+def erase_details(wh: Warehouse, spec: DimensionSpec, members: DataFrame) -> list[str]:
+    """Set all attributes of given members to NULL, on every version and in every stored table.
+
+    ``members`` has their ids in its first column; unknown and repeated ids do no harm.
+    Keys, ids, parents, audit columns and all other members stay, and no row is added or
+    removed.  The working and the published table of each run are rewritten if they
+    still hold such a value, also where other warehouses share the run, so that none of
+    their files keeps it.  Each new table is complete in a folder of its own before it
+    takes the old one's place.  Returns the paths of the rewritten tables.
+    """
+    spark = wh.spark
+    ids = members.select(F.col(members.columns[0]).alias("_erased")).filter("_erased IS NOT NULL").distinct()
+    ids = write_and_read(ids, new_work_dir(spark, "members"))
+    nothing = {c: F.lit(None).cast("string") for c in spec.attribute_columns}
+
+    def erase(path: str) -> str | None:
+        if not wh._complete(path):
+            return None
+        table = spark.read.schema(spec.schema()).parquet(path)
+        marked = table.join(ids, F.col(spec.id) == F.col("_erased"), "left")
+        if marked.filter(F.col("_erased").isNotNull() & F.coalesce(*spec.attribute_columns).isNotNull()).isEmpty():
+            return None
+        cleaned = update_where(marked, F.col("_erased").isNotNull(), nothing).select(*spec.columns)
+        write_and_read(cleaned, new_work_dir(spark, "erased")).write.mode("overwrite").parquet(path)
+        return path
+
+    paths = [at(run, spec.name) for run in wh.runs() for at in (wh.dim_path, wh.target_path)]
+    rewritten = in_parallel(*[functools.partial(erase, path) for path in paths]) if paths else []
+    return [path for path in rewritten if path]
+
+
 def _files_digest(spark: SparkSession, base_dir: str) -> str:
     """Identity of the extracts' files: path, size and modification time of each."""
     jvm = spark.sparkContext._jvm
