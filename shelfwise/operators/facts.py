@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.scalars import load_timestamp
 from shelfwise.model import CUSTOMER, FACT_COLUMNS, OPEN, PRODUCT, STORE
 from shelfwise.operators.keys import latest_keys
-from shelfwise.operators.relational import new_keys_only
+from shelfwise.operators.relational import new_keys_only, update_where
 
 REASON = "reason"
 
@@ -71,3 +71,14 @@ def append_facts(fact: DataFrame, sales: DataFrame, store: DataFrame, product: D
     source; NULL customer and discount are kept as NULL.
     """
     return fact_rows(resolve_sales(unmatched_rows(sales, fact), store, product, customer), as_of)
+
+
+def correct_facts(fact: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``fact`` with quantity, amount, discount and update time of the sales in ``corrections``.
+
+    ``corrections`` holds each sale id once.  All other columns and sales stay.
+    """
+    values = ("qty", "amt", "dscnt", "row_updt_tms")
+    new = corrections.select(F.col("sls_id").alias("_corrected_id"), F.struct(*values).alias("_new"))
+    marked = fact.join(new, F.col("sls_id") == F.col("_corrected_id"), "left")
+    return update_where(marked, F.col("_new").isNotNull(), {c: F.col(f"_new.{c}") for c in values}).select(*fact.columns)

@@ -33,6 +33,7 @@ from shelfwise.operators.publish import publish_new_rows as publish_insert
 from shelfwise.operators.publish import publish_upsert as publish_merge
 from shelfwise.functions.scalars import any_differs, changed_columns, equals_ignore_case, load_timestamp
 from shelfwise.plans import reports
+from shelfwise.plans.corrections import correct_sales
 from shelfwise.plans.warehouse import Sources, Warehouse, warehouse_for
 from shelfwise.session import new_work_dir, write_and_read
 from shelfwise.sources.layers import create_layers, fill_calendars, layer_table, layer_tables
@@ -41,6 +42,7 @@ from shelfwise.sources.snapshots import (
 )
 
 FIRST, SECOND, THIRD, LAST = SNAPSHOT_DATES
+CORRECTED_AT = dt.datetime(2024, 1, 2)
 AS_OF_POINT = dt.datetime(2023, 11, 15, 12, 0, 0)
 STORE_NAME = "online shop"
 SAMPLE_FRACTION = 0.01
@@ -635,3 +637,13 @@ def category_sales_restated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly sales per category, as classified when sold and as classified now."""
     return reports.category_sales_restated(*(
         read_table(spark, base_dir, name) for name in ("purchases", "products", "subcategories", "categories")))
+
+
+def apply_sale_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each loaded sale that the source edited later, with its values before and after the correction.
+
+    The corrected tables belong to a warehouse of this call, which shares all others
+    with the loaded one.
+    """
+    wh = Warehouse(spark, new_work_dir(spark, "corrected"), warehouse_for(spark, base_dir).reused)
+    return correct_sales(wh, read_table(spark, base_dir, "purchases"), CORRECTED_AT)

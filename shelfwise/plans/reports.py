@@ -410,25 +410,37 @@ def category_sales_restated(purchases: DataFrame, products: DataFrame, subcatego
         F.sum("now_sales").alias("now_sales"), _sum_money("now_amt").alias("now_amt"))
 
 
-def source_against_fact(purchases: DataFrame, fact: DataFrame) -> DataFrame:
-    """Month by month, why the source's sales differ from the loaded ones.
+def latest_and_loaded(purchases: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per sale id: its latest form at the source (``source``), its fact row (``loaded``), and whether they differ.
 
-    The source counts with each sale's latest form, the warehouse with the form it
-    loaded.  ``edited`` sales were changed at the source after loading; ``held_back``
-    ones are not in the fact.  Both sides are brought together by one aggregation over
-    the sale ids instead of a join.
+    Of rows extracted at the same latest time, the smallest counts, column by column with
+    NULL first.  ``edited`` compares quantity, amount and discount of sales that both
+    sides hold.  They are brought together by one aggregation over the sale ids instead
+    of a join.
     """
     values = [c for c in SALES_SOURCE_COLUMNS if c != "id"]
     latest_first = -(F.col("extracted_at") - F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
     source = F.struct(latest_first.alias("_order"), *values)
-    loaded = F.struct(F.col("qty").alias("quantity"), F.col("amt").alias("amount"), F.col("dscnt").alias("discount"))
+    loaded = F.struct(*[c for c in fact.columns if c != "sls_id"])
     rows = purchases.select("id", source.alias("source")).unionByName(
         fact.select(F.col("sls_id").alias("id"), loaded.alias("loaded")), allowMissingColumns=True)
-    sales = rows.groupBy("id").agg(F.min("source").alias("source"), F.min("loaded").alias("loaded")).filter("source IS NOT NULL")
+    pairs = (("quantity", "qty"), ("amount", "amt"), ("discount", "dscnt"))
+    differs = functools.reduce(operator.or_, [~F.col(f"source.{s}").eqNullSafe(F.col(f"loaded.{f}")) for s, f in pairs])
+    both = F.col("source").isNotNull() & F.col("loaded").isNotNull()
+    return rows.groupBy("id").agg(F.min("source").alias("source"), F.min("loaded").alias("loaded")) \
+        .withColumn("edited", both & differs)
+
+
+def source_against_fact(purchases: DataFrame, fact: DataFrame) -> DataFrame:
+    """Month by month, why the source's sales differ from the loaded ones.
+
+    The source counts with each sale's latest form, the warehouse with the form it
+    loaded.  ``edited`` sales were changed at the source after loading; ``held_back``
+    ones are not in the fact.
+    """
+    sales = latest_and_loaded(purchases, fact.select("sls_id", "qty", "amt", "dscnt")).filter("source IS NOT NULL")
     held = F.col("loaded").isNotNull()
-    edited = functools.reduce(operator.or_, [
-        ~F.col(f"source.{c}").eqNullSafe(F.col(f"loaded.{c}")) for c in ("quantity", "amount", "discount")])
-    source_amt, loaded_amt = (F.coalesce(f"{side}.amount", F.lit(0)) for side in ("source", "loaded"))
+    source_amt, loaded_amt = F.coalesce("source.amount", F.lit(0)), F.coalesce("loaded.amt", F.lit(0))
 
     def total(amount: F.Column, where: F.Column) -> F.Column:
         return F.sum(F.when(where, amount).otherwise(0)).cast(MONEY)
@@ -436,7 +448,7 @@ def source_against_fact(purchases: DataFrame, fact: DataFrame) -> DataFrame:
     return sales.groupBy(year_month_key("source.transaction_time").alias("month_ky")).agg(
         F.count(F.lit(1)).alias("source_sales"), total(source_amt, F.lit(True)).alias("source_amt"),
         F.count_if(held).alias("loaded_sales"), total(loaded_amt, held).alias("loaded_amt"),
-        F.count_if(held & edited).alias("edited_sales"), total(source_amt - loaded_amt, held).alias("edited_amt"),
+        F.count_if("edited").alias("edited_sales"), total(source_amt - loaded_amt, held).alias("edited_amt"),
         F.count_if(~held).alias("held_back_sales"), total(source_amt, ~held).alias("held_back_amt"))
 
 

@@ -15,7 +15,9 @@ its date and the sales extracted by the end of that date, and writes:
 * ``runs/<date>/report``: rows inserted, closed, overwritten and held back
   per table;
 * ``target/<date>/...``, ``target_fact/<date>`` and ``aggregate/<date>``: the
-  published layer and the monthly sales aggregate.
+  published layer and the monthly sales aggregate;
+* ``corrections/<number>``: corrected values of loaded sales, with the tables that
+  took the place of those above (see :mod:`shelfwise.plans.corrections`).
 
 Every table is written to a new location, never over a path the plan reads.
 Facts are written after the dimensions, only for sales whose id no earlier run
@@ -51,7 +53,7 @@ from shelfwise.operators.aggregates import (
     incremental_monthly_sales, monthly_sales, order_by_month, stamp_aggregate, star_join,
 )
 from shelfwise.operators.dimensions import HELD, resolve_snapshot, sync_type1, sync_type2
-from shelfwise.operators.facts import REASON, fact_rows, resolve_sales, unmatched_rows
+from shelfwise.operators.facts import REASON, correct_facts, fact_rows, resolve_sales, unmatched_rows
 from shelfwise.operators.hierarchy import rekey_children
 from shelfwise.operators.publish import publish_upsert
 from shelfwise.operators.relational import update_where
@@ -98,6 +100,18 @@ STAGED_SCHEMA = T.StructType(SALES_SOURCE_SCHEMA.fields + [
     T.StructField(REASON, T.StringType())])
 
 
+# Corrected values of loaded sales, and the number of the correction that gave them.
+CORRECTION_SCHEMA = ("sls_id bigint, correction int, qty bigint, amt decimal(20,2), dscnt decimal(20,2), "
+                     "row_updt_tms timestamp_ntz")
+
+
+def write_sales(sales: DataFrame, path: str) -> None:
+    """Replace the fact rows at ``path``, with few files per year and month."""
+    sales.withColumn("year", F.year("transaction_time")).withColumn("month", F.month("transaction_time")) \
+        .hint("rebalance", F.col("year"), F.col("month")) \
+        .write.mode("overwrite").partitionBy("year", "month").parquet(path)
+
+
 @dataclass
 class Sources:
     """The operational extracts: dimension snapshots by source name, and purchases."""
@@ -171,11 +185,15 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.reused = {as_date(d): r for d, r in (reused or {}).items()}
+        self.corrected: dict[tuple[str, dt.date], str] = {}
+        self.corrected_after: dt.date | None = None
+        for name in self.corrections():
+            self.use_correction(name)
 
     # -- locations -------------------------------------------------------
     def _path(self, layer: str, run_date) -> str:
         d = as_date(run_date)
-        return f"{self.reused.get(d, self.root)}/{layer}/{d.isoformat()}"
+        return self.corrected.get((layer, d)) or f"{self.reused.get(d, self.root)}/{layer}/{d.isoformat()}"
 
     def dim_path(self, run_date, name: str) -> str:
         return f"{self._path('dims', run_date)}/{name}"
@@ -191,8 +209,11 @@ class Warehouse:
 
     def runs(self, layer: str = "fact") -> list[dt.date]:
         """Dates of the runs whose sales ``layer`` holds in full, oldest first."""
-        own = {as_date(name) for name in finished_tables(self.spark, f"{self.root}/{layer}")}
-        return sorted(own | set(self.reused))
+        found = {as_date(name) for name in finished_tables(self.spark, f"{self.root}/{layer}")} | set(self.reused)
+        for (of, d), path in self.corrected.items():
+            if of == layer:
+                (found.add if self._complete(path) else found.discard)(d)
+        return sorted(found)
 
     @property
     def last_run(self) -> dt.date:
@@ -212,6 +233,28 @@ class Warehouse:
     def _history(self, run_date) -> str:
         return ",".join(["after", *map(str, self._before(run_date))])
 
+    # -- corrected sales -------------------------------------------------
+    def corrections(self) -> list[str]:
+        """Names of the finished corrections, oldest first."""
+        return finished_tables(self.spark, f"{self.root}/corrections")
+
+    def use_correction(self, name: str) -> None:
+        """Read the tables that a finished correction wrote instead of those they replace."""
+        folder = f"{self.root}/corrections/{name}"
+        written = json.loads(read_text(self.spark, f"{folder}/_SUCCESS"))
+        self.corrected_after = as_date(written["after"])
+        for layer, dates in written["tables"].items():
+            self.corrected.update({(layer, as_date(d)): f"{folder}/{layer}/{d}" for d in dates})
+
+    def _with_corrections(self, sales: DataFrame) -> DataFrame:
+        """Fact rows made from first-sent sales, with the values that later corrections gave them."""
+        names = self.corrections()
+        if not names:
+            return sales
+        stored = self.spark.read.schema(CORRECTION_SCHEMA).parquet(*[f"{self.root}/corrections/{n}/sales" for n in names])
+        newest = F.max(F.struct("correction", "qty", "amt", "dscnt", "row_updt_tms"))
+        return correct_facts(sales, stored.groupBy("sls_id").agg(newest.alias("_c")).select("sls_id", "_c.*"))
+
     # -- readers ---------------------------------------------------------
     def _empty_dim(self, spec: DimensionSpec) -> DataFrame:
         return empty_frame(self.spark, spec.schema())
@@ -244,10 +287,8 @@ class Warehouse:
             *[self._path(layer, d) for d in run_dates])
 
     def _write_sales(self, sales: DataFrame, layer: str, run_date) -> None:
-        """Replace one run's part of ``layer``, with few files per year and month."""
-        sales.withColumn("year", F.year("transaction_time")).withColumn("month", F.month("transaction_time")) \
-            .hint("rebalance", F.col("year"), F.col("month")) \
-            .write.mode("overwrite").partitionBy("year", "month").parquet(self._path(layer, run_date))
+        """Replace one run's part of ``layer``."""
+        write_sales(sales, self._path(layer, run_date))
 
     def target(self, run_date, name: str) -> DataFrame:
         spec = DIMENSIONS_BY_NAME[name]
@@ -318,7 +359,7 @@ class Warehouse:
                                 staged_path)
         # The sales are audited before anything is appended to the fact.
         quality.gate({"sales": staged})
-        appended = fact_rows(staged, as_of)
+        appended = self._with_corrections(fact_rows(staged, as_of))
         held_parts.append(staged.filter(F.col(REASON).isNotNull()).select(
             F.lit("sales").alias("table_name"), F.col("id").alias("id_value"), F.col(REASON).alias("reason")))
         held = held_parts[0]
@@ -405,9 +446,11 @@ class Warehouse:
         The first run sums the star join of the fact.  Later runs fold the
         run's new sales, and the regrouping of products whose category key
         changed, into the previous run's aggregate; the result equals a full
-        rebuild, without re-reading every sale each night.
+        rebuild, without re-reading every sale each night.  An aggregate from before the
+        last correction of sales is not built upon.
         """
-        if previous is None or not self._complete(self.aggregate_path(previous)):
+        outdated = previous is not None and self.corrected_after is not None and as_date(previous) < self.corrected_after
+        if previous is None or outdated or not self._complete(self.aggregate_path(previous)):
             wide = star_join(self.fact(upto=d), new["store"], new["product"], new["subcategory"],
                              new["category"])
             totals = monthly_sales(wide, "month")
@@ -448,6 +491,7 @@ class Warehouse:
         """This warehouse with the run of ``first`` and all later ones made anew under ``root``.
 
         Earlier runs are shared with this warehouse, and nothing of the replaced ones is read.
+        Sales have their first-sent values again until they are corrected anew.
         """
         kept = {d: self.reused.get(d, self.root) for d in self.runs() if d < as_date(first)}
         return Warehouse(self.spark, root, kept).replay(sources)
