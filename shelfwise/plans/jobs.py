@@ -34,6 +34,8 @@ from shelfwise.operators.publish import publish_upsert as publish_merge
 from shelfwise.functions.scalars import any_differs, changed_columns, equals_ignore_case, load_timestamp
 from shelfwise.plans import reports
 from shelfwise.plans.corrections import correct_sales
+from shelfwise.plans.forecast import forecast_category_demand as forecast_demand
+from shelfwise.plans.recommendations import also_bought_products as also_bought
 from shelfwise.plans.warehouse import Sources, Warehouse, warehouse_for
 from shelfwise.session import new_work_dir, write_and_read
 from shelfwise.sources.layers import create_layers, fill_calendars, layer_table, layer_tables
@@ -45,6 +47,7 @@ FIRST, SECOND, THIRD, LAST = SNAPSHOT_DATES
 CORRECTED_AT = dt.datetime(2024, 1, 2)
 AS_OF_POINT = dt.datetime(2023, 11, 15, 12, 0, 0)
 STORE_NAME = "online shop"
+FORECAST_START = dt.date(2023, 10, 2)
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
@@ -647,3 +650,14 @@ def apply_sale_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark, new_work_dir(spark, "corrected"), warehouse_for(spark, base_dir).reused)
     return correct_sales(wh, read_table(spark, base_dir, "purchases"), CORRECTED_AT)
+
+
+def also_bought_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each product, the ten others that most of its customers also bought."""
+    return also_bought(_final_sales(spark, base_dir))
+
+
+def forecast_category_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The demand of each category in the 13 weeks after the first snapshot, and what was then sold."""
+    r = lambda n: snapshot_rows(read_table(spark, base_dir, n), FIRST)
+    return forecast_demand(_final_sales(spark, base_dir), r("products"), r("subcategories"), r("categories"), FORECAST_START)
