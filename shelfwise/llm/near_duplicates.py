@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ from shelfwise.llm.words import STEP, mixed, pieces, raw_bytes, word_hashes
 #: similarity 0.8 miss all bands with a probability of 5e-5, of 0.85 with 4e-7.
 BINS, BAND_ROWS = 128, 5
 BANDS = BINS // BAND_ROWS
+#: Size classes of sets for each factor of e; a class spans about 2 %.
+CLASSES = 50
 BIN_BITS, ROUND_BITS = np.uint64(7), np.uint64(7)
 
 
@@ -122,6 +124,23 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return map_batches(both, work, both.select("a", "b").schema)
 
 
+def size_class(size: Column) -> Column:
+    """A number for sets of nearly equal size; small sets have one for each size."""
+    return F.floor(F.log(F.greatest(size, F.lit(1)).cast("double")) * CLASSES).cast("int")
+
+
+def with_partner_sizes(starts: DataFrame, percent: int) -> DataFrame:
+    """Shingles at a ``place`` of a set of ``n``, once for each size class that a similar partner may have there.
+
+    A partner of size m shares at least percent * (n + m) / (100 + percent) shingles,
+    and no more than are left of n from the place on.
+    """
+    left = F.col("n") - F.col("place")
+    least, most = F.ceil(F.col("n") * percent / 100), F.floor(left * (100 + percent) / percent) - F.col("n")
+    fitting = F.sequence(size_class(least), size_class(most))
+    return starts.where(most >= least).withColumns({"size": size_class(F.col("n")), "partner": F.explode(fitting)})
+
+
 def rare_shingle_pairs(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of documents of different components that may still be similar.
 
@@ -131,6 +150,10 @@ def rare_shingle_pairs(placed: DataFrame, texts: DataFrame, width: int, percent:
     documents share stands near the start of both: before it come only shingles
     that the other lacks, and those are few.  So only the starts are joined, and
     documents that differ from all others in many places meet none.
+
+    The later a shared shingle stands, the smaller a similar partner must be.  So each
+    shingle is joined only with those of documents of a fitting size, and texts from one
+    template that differ in too many places don't meet at the parts they share.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -149,10 +172,13 @@ def rare_shingle_pairs(placed: DataFrame, texts: DataFrame, width: int, percent:
     )
     start = F.slice("all", 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)["shingle"]
     starts = saved(ordered.select("doc", "own", "apart", "n", F.posexplode(start).alias("place", "shingle")), "rare-shingles")
-    other = starts.where("apart").select("shingle", *[F.col(name).alias(f"{name}_b") for name in ("doc", "own", "n", "place")])
+    sized = with_partner_sizes(starts, percent)
+    other = sized.where("apart").select(
+        "shingle", F.col("size").alias("partner"), F.col("partner").alias("size"), *[F.col(name).alias(f"{name}_b") for name in ("doc", "own", "n", "place")])
     shared = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent))  # at least, by similar documents
     near = (F.col("own") != F.col("own_b")) & (F.col("place") <= F.col("n") - shared) & (F.col("place_b") <= F.col("n_b") - shared)
-    return starts.join(other, "shingle").where(near).select(F.least("doc", "doc_b").alias("a"), F.greatest("doc", "doc_b").alias("b")).distinct()
+    met = sized.join(other, ["shingle", "size", "partner"]).where(near)
+    return met.select(F.least("doc", "doc_b").alias("a"), F.greatest("doc", "doc_b").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
