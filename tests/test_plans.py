@@ -26,6 +26,7 @@ JOBS = [
     "match_ignore_case", "calendar_day", "check_primary_key", "check_foreign_key", "check_not_null",
     "check_value_fits", "audit_snapshot", "fact_partition_summary", "customer_history_intervals",
     "sales_with_customer_version", "create_warehouse_layers", "reconcile_source_to_warehouse", "category_sales_restated",
+    "apply_sale_corrections", "also_bought_products", "forecast_category_demand",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
