@@ -10,6 +10,7 @@ subsequence covers most of the item, or less of it and also the item's answer.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,8 @@ from shelfwise.llm.words import pieces, raw_bytes, word_hashes
 
 #: Words of the passages into which documents are cut, at every half of their length.
 PASSAGES = (16, 32, 64)
-#: Dimensions of the latent space, and documents that its fit draws besides all items.
-RANK, FITTED = 128, 5000
+#: Dimensions of the latent space, the number of documents as which all of them weigh in its fit, and the tasks that share it.
+RANK, BALANCE, FIT_TASKS = 128, 5000, 16
 #: Items that are compared in one pass over the documents.
 BLOCK = 5000
 #: A candidate's cosine to an item, and its weight against the item's.
@@ -103,47 +104,78 @@ def document_frequencies(docs: DataFrame, items: Broadcast) -> tuple[int, np.nda
     return int(found[-1]), found[:-1]
 
 
+def weighed_words(docs: DataFrame, items: Broadcast, weights: np.ndarray) -> DataFrame:
+    """The numbers of the words with a weight in each passage of each document, without passages that have none."""
+    sent = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, lengths = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        data, offsets = raw_bytes(batch.column("text"))
+        for first, end in pieces(offsets):
+            bounds = offsets[first : end + 1]
+            words, starts = word_hashes(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+            numbers = items.value.numbers(words)
+            at = np.flatnonzero((numbers >= 0) & (sent.value[numbers] > 0))
+            if len(at):
+                text = np.searchsorted(starts, at, "right") - 1
+                place = (at - starts[text]) // PASSAGES[-1]
+                begins = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(place) != 0)))
+                found.append(numbers[at])
+                lengths.append(np.diff(np.append(begins, len(at))))
+        ends = np.cumsum(np.concatenate(lengths)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], names=["words"])
+
+    return map_batches(docs.select("text"), work, "words array<int>")
+
+
+def add_products(total: np.ndarray, numbers: np.ndarray, starts: np.ndarray, basis: np.ndarray) -> None:
+    """Adds to ``total`` each word's sum of the passages that hold it, a passage being the sum of its words in ``basis``."""
+    for first, end in pieces(starts, 1 << 13):
+        own = numbers[starts[first] : starts[end]]
+        if len(own):
+            rows = np.repeat(np.arange(end - first), np.diff(starts[first : end + 1]))
+            begins = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            passages = np.add.reduceat(basis[own], begins)
+            order = np.argsort(own, kind="stable")
+            holders = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(own))))[order]
+            own = own[order]
+            begins = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            total[own[begins]] += np.add.reduceat(passages[holders], begins)
+
+
 def latent_space(docs: DataFrame, n_docs: int, items: Broadcast, weights: np.ndarray) -> np.ndarray:
     """An orthonormal basis (word, dimension) of the main directions of TF-IDF passages.
 
-    The passages are those of all items and of about ``FITTED`` documents.  Random
-    directions are multiplied by the passages and back, twice, each partition
-    returning its part of the product.
+    Random directions are multiplied by the passages of the items and back, which
+    turns them towards the items, and then by those of all items and all documents,
+    each task returning its part of the product.  Many documents weigh together as
+    much as ``BALANCE`` of them, so that the items keep their share.
     """
-    size = len(weights)
-    rank = min(RANK, size)
-    basis = np.random.default_rng(5).standard_normal((size, rank)).astype(np.float32)
-    drawn = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= F.lit(int((1 << 30) * min(1.0, FITTED / max(1, n_docs)))))
-    sample = saved(drawn.repartition(16), "passages")
-
-    def product(numbers: np.ndarray, starts: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        used = (numbers >= 0) & (weights[numbers] > 0)
-        rows, numbers = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[used], numbers[used]
-        result = np.zeros_like(basis)
-        if len(numbers):
-            vectors = basis[numbers] * weights[numbers, None]
-            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-            latent = np.repeat(np.add.reduceat(vectors, first), np.diff(np.append(first, len(rows))), axis=0) * weights[numbers, None]
-            order = np.argsort(numbers, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(numbers[order]) != 0))
-            result[numbers[order][first]] = np.add.reduceat(latent[order], first)
-        return result
-
-    for _ in range(2):
-        sent = docs.sparkSession.sparkContext.broadcast(basis)
-
-        def work(batch: pa.RecordBatch, sent: Broadcast = sent) -> pa.RecordBatch:
-            words, _ = word_hashes(*raw_bytes(batch.column("text")))
-            starts = np.append(np.arange(0, len(words), PASSAGES[-1]), len(words))
-            part = product(items.value.numbers(words), starts, sent.value)
-            return pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary())], names=["part"])
-
-        own = [items.value.words[i] for i in range(len(items.value.words))]
-        total = product(np.concatenate(own), np.append(0, np.cumsum([len(x) for x in own])), basis).astype(np.float64)
-        for row in map_batches(sample, work, "part binary").toLocalIterator(prefetchPartitions=True):
-            total += np.frombuffer(row["part"], np.float32).reshape(total.shape)
-        basis = np.linalg.qr(total)[0].astype(np.float32)
-    return basis
+    size, scale = len(weights), weights[:, None]
+    own = items.value.words
+    numbers, starts = np.concatenate(own), np.append(0, np.cumsum([len(words) for words in own]))
+    basis = np.random.default_rng(5).standard_normal((size, min(RANK, size))).astype(np.float32)
+    total = np.zeros(basis.shape)
+    add_products(total, numbers, starts, basis * scale)
+    basis = np.linalg.qr(total * scale)[0].astype(np.float32) * scale
+    sent = docs.sparkSession.sparkContext.broadcast(basis)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = np.zeros(sent.value.shape)
+        for batch in batches:
+            words = batch.column("words")
+            ends = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))
+            add_products(part, words.flatten().to_numpy(), np.append(0, ends), sent.value)
+        yield pa.RecordBatch.from_arrays([pa.array([part.astype(np.float32).tobytes()], pa.binary())], names=["part"])
+
+    passages = weighed_words(docs, items, weights).repartition(FIT_TASKS)
+    total = np.zeros(basis.shape)
+    # The parts are written by all tasks at once and then read one after the other.
+    for row in saved(passages.mapInArrow(work, "part binary"), "products").toLocalIterator():
+        total += np.frombuffer(row["part"], np.float32).reshape(total.shape)
+    total *= min(1.0, BALANCE / max(1, n_docs))
+    add_products(total, numbers, starts, basis)
+    return np.linalg.qr(total * scale)[0].astype(np.float32)
 
 
 def common_share(item: np.ndarray, words: np.ndarray) -> float:
