@@ -66,7 +66,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
-def pieces(offsets: np.ndarray, most: int = 1 << 21) -> list[tuple[int, int]]:
+def pieces(offsets: np.ndarray, most: int = 1 << 19) -> list[tuple[int, int]]:
     """Consecutive texts, as (first, end), in groups of about ``most`` bytes; a longer text stands alone."""
     groups, first = [], 0
     while first < len(offsets) - 1:
