@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shelfwise.operators.aggregates import incremental_monthly_sales, monthly_sales, order_by_month, star_join
-from shelfwise.plans.warehouse import warehouse_for
+from shelfwise.plans.warehouse import Warehouse, warehouse_for
 
 from conftest import data_dir
 
@@ -26,3 +26,17 @@ def test_the_monthly_aggregate_is_shuffled_once(spark):
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, folded.collect())) == expected
     months = [r["month_ky"] for r in folded.collect()]
     assert months == sorted(months)
+
+
+def test_sales_are_published_without_a_shuffle(spark, scratch):
+    loaded = warehouse_for(spark, data_dir("sf0.001"))
+    run = loaded.runs()[0]
+    target = Warehouse(spark, scratch)
+    spark.sparkContext.setJobGroup(scratch, "publish sales")
+    target._write_sales(loaded.appended(run), "target_fact", run)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) == 1
+    assert sorted(map(tuple, target._sales("target_fact", [run]).collect()), key=str) == sorted(
+        map(tuple, loaded.appended(run).collect()), key=str)
