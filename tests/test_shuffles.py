@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+
+from pyspark.sql import functions as F
+
 from shelfwise.operators.aggregates import incremental_monthly_sales, monthly_sales, order_by_month, star_join
 from shelfwise.plans.warehouse import Warehouse, warehouse_for
+from shelfwise.session import write_and_read
 
 from conftest import data_dir
 
@@ -40,3 +45,11 @@ def test_sales_are_published_without_a_shuffle(spark, scratch):
     assert len(stages) == 1
     assert sorted(map(tuple, target._sales("target_fact", [run]).collect()), key=str) == sorted(
         map(tuple, loaded.appended(run).collect()), key=str)
+
+
+def test_written_tables_take_less_disk_than_with_the_default_codec(spark, scratch):
+    rows = spark.range(20000).select(F.concat_ws(" ", *[F.hex(F.xxhash64("id", F.lit(i))) for i in range(8)]).alias("text"))
+    write_and_read(rows, f"{scratch}/written")
+    rows.write.parquet(f"{scratch}/default")
+    size = {name: sum(len(open(f, "rb").read()) for f in glob.glob(f"{scratch}/{name}/*.parquet")) for name in ("written", "default")}
+    assert size["written"] < 0.8 * size["default"]
