@@ -141,6 +141,24 @@ def with_partner_sizes(starts: DataFrame, percent: int) -> DataFrame:
     return starts.where(most >= least).withColumns({"size": size_class(F.col("n")), "partner": F.explode(fitting)})
 
 
+def rare_starts(rows: DataFrame, percent: int) -> DataFrame:
+    """The rare shingles of each document through which it can meet another, with their ``place`` and its ``n`` shingles.
+
+    ``rows`` has ``doc``, ``own``, ``apart`` and ``shingle``.  Most rare shingles stand in one
+    document only, or in documents that are not compared.  They count for the places of
+    the others, but are left out.
+    """
+    meets = F.bool_or("apart") & (F.min("own") != F.max("own"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("docs"), meets.alias("meets"))
+    ordered = (
+        rows.join(counts, "shingle").groupBy("doc", "own", "apart")
+        .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle", "meets"))).alias("all")).withColumn("n", F.size("all"))
+    )
+    start = F.slice("all", 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)
+    starts = ordered.select("doc", "own", "apart", "n", F.posexplode(start).alias("place", "found")).where("found.meets")
+    return starts.select("doc", "own", "apart", "n", "place", "found.shingle")
+
+
 def rare_shingle_pairs(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of documents of different components that may still be similar.
 
@@ -165,13 +183,7 @@ def rare_shingle_pairs(placed: DataFrame, texts: DataFrame, width: int, percent:
     named = placed.join(texts.withColumnRenamed("doc_id", "doc"), "doc").select("doc", "own", "apart", "text")
     schema = T.StructType([*named.schema.fields[:3], T.StructField("shingle", T.LongType())])
     rows = saved(map_batches(named, work, schema), "shingles")
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("docs"))
-    ordered = (
-        rows.join(counts, "shingle").groupBy("doc", "own", "apart")
-        .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("all")).withColumn("n", F.size("all"))
-    )
-    start = F.slice("all", 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)["shingle"]
-    starts = saved(ordered.select("doc", "own", "apart", "n", F.posexplode(start).alias("place", "shingle")), "rare-shingles")
+    starts = saved(rare_starts(rows, percent), "rare-shingles")
     sized = with_partner_sizes(starts, percent)
     other = sized.where("apart").select(
         "shingle", F.col("size").alias("partner"), F.col("partner").alias("size"), *[F.col(name).alias(f"{name}_b") for name in ("doc", "own", "n", "place")])

@@ -38,3 +38,12 @@ def test_texts_from_one_template_do_not_meet(spark):
 
     assert meetings(own=8) == 0  # they share 52 of 68
     assert meetings(own=6) > 0  # they share 54 of 66
+
+
+def test_only_shingles_that_can_meet_are_joined(spark):
+    # Ten shingles a text: 1 is in the texts 1 and 2, 2 in two texts of one component, 3 in two that are not compared.
+    shared = {1: [1], 2: [1], 3: [2], 4: [2], 5: [3], 6: [3]}
+    own = {4: 3}
+    rows = [(doc, own.get(doc, doc), doc < 5, shingle) for doc in shared for shingle in shared[doc] + [100 * doc + i for i in range(9)]]
+    starts = near_duplicates.rare_starts(spark.createDataFrame(rows, "doc long, own long, apart boolean, shingle long"), 0)
+    assert sorted((r["doc"], r["n"], r["place"], r["shingle"]) for r in starts.collect()) == [(1, 10, 9, 1), (2, 10, 9, 1)]
