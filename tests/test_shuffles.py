@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.aggregates import incremental_monthly_sales, monthly_sales, order_by_month, star_join
 from shelfwise.plans.warehouse import Warehouse, warehouse_for
 from shelfwise.session import write_and_read
+from shelfwise.sources.snapshots import first_sent, read_table
 
 from conftest import data_dir
 
@@ -53,3 +54,10 @@ def test_written_tables_take_less_disk_than_with_the_default_codec(spark, scratc
     rows.write.parquet(f"{scratch}/default")
     size = {name: sum(len(open(f, "rb").read()) for f in glob.glob(f"{scratch}/{name}/*.parquet")) for name in ("written", "default")}
     assert size["written"] < 0.8 * size["default"]
+
+
+def test_first_sent_sales_are_sorted_in_small_parts(spark):
+    plan = first_sent(read_table(spark, data_dir("sf0.001"), "purchases"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    below = plan[plan.index("Exchange"):]  # what is done before the sales are dealt out
+    assert "Sort" not in below and "Aggregate" not in below
