@@ -61,3 +61,13 @@ def test_first_sent_sales_are_sorted_in_small_parts(spark):
     assert plan.count("Exchange") == 1
     below = plan[plan.index("Exchange"):]  # what is done before the sales are dealt out
     assert "Sort" not in below and "Aggregate" not in below
+
+
+def test_held_back_sales_are_not_compared_with_the_fact_again(spark):
+    wh = warehouse_for(spark, data_dir("sf0.001"))
+    previous, last = wh.runs()[-2:]
+    held = {r["id_value"] for r in wh.held(previous).filter("table_name = 'sales'").collect()}
+    arrived = {r["id"] for r in spark.read.parquet(wh.run_path(last, "sales_window")).collect()}
+    staged = {r["id"] for r in spark.read.parquet(wh.run_path(last, "sales_staged")).collect()}
+    assert held and arrived and not held & arrived
+    assert held <= staged
