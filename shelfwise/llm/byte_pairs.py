@@ -24,7 +24,8 @@ from shelfwise.llm.common import map_batches
 #: Splits a text into the pieces that are encoded one by one, as the vocabulary's publisher gives it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and token pairs remembered per Python worker; beyond this the memory starts afresh.
-REMEMBERED = 700_000
+#: Workers keep it between jobs.  Most pieces beyond the frequent ones never come again.
+REMEMBERED = 200_000
 #: Later than every rank.
 NEVER = 1 << 60
 
